@@ -8,11 +8,14 @@ the engine's intermediate columns for one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import MOD, NO_STEP, PASSED, STEPS
-from .engine import CleanOptions, run_engine
+from ..functions import grammar as G
+from ..functions.numbers import with_fraction_text
+from ..functions.text import strip
+from ..schema import MOD, NO_DISPLAY, NO_STEP, PASSED, STEPS, UNIT_MISMATCH
+from .engine import CleanOptions, apply_gates, build_parts, evaluate_endpoints, run_engine
 from .prepare import prepare_attributes
 from .units import resolve_unit_dictionary
 
@@ -28,6 +31,17 @@ def _opts(opts: CleanOptions | None, **overrides) -> CleanOptions:
     return CleanOptions(**fields)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input with fewer partitions than task slots over all slots.
+
+    Cleaning is CPU-bound per row, so a small file read as one or two splits
+    would leave most cores idle.  Large inputs already have many splits and
+    pass through untouched, so the attribute table is never shuffled at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
 def clean_attributes(attributes: DataFrame, units: DataFrame,
                      opts: CleanOptions | None = None, prepared: bool = False) -> DataFrame:
     """Normalise every attribute row through the first cleaner whose gate takes it.
@@ -38,17 +52,28 @@ def clean_attributes(attributes: DataFrame, units: DataFrame,
     quantity or range row, one per thread or dimension part, each with
     ``step`` and ``status`` (passed, mod or remain).
     """
-    rows = attributes if prepared else prepare_attributes(attributes)
+    rows = attributes if prepared else prepare_attributes(spread(attributes))
     return run_engine(rows, resolve_unit_dictionary(units), _opts(opts))
 
 
 def run_single_step(attributes: DataFrame, units: DataFrame, step: str,
                     opts: CleanOptions | None = None, keep_internal: bool = False) -> DataFrame:
     """The engine with one step only; returns only the rows that step took."""
-    out = run_engine(prepare_attributes(attributes), resolve_unit_dictionary(units),
-                     _opts(opts, steps=(step,)), keep_internal=keep_internal)
-    step_col = "_step" if keep_internal else "step"
-    return out.where(F.col(step_col) == step)
+    return run_steps(attributes, units, (step,), opts, keep_internal).where(
+        F.col("_step" if keep_internal else "step") == step)
+
+
+def run_steps(attributes: DataFrame, units: DataFrame, steps: tuple[str, ...],
+              opts: CleanOptions | None = None, keep_internal: bool = False) -> DataFrame:
+    """The engine with the given steps, in that order, over every prepared row."""
+    return run_engine(prepare_attributes(spread(attributes)), resolve_unit_dictionary(units),
+                      _opts(opts, steps=steps), keep_internal=keep_internal)
+
+
+def _parsed(attributes: DataFrame, step: str, opts: CleanOptions | None = None) -> DataFrame:
+    """Gated, split and evaluated rows for one step, before any unit lookup."""
+    o = _opts(opts, steps=(step,))
+    return evaluate_endpoints(build_parts(apply_gates(prepare_attributes(spread(attributes)), o)))
 
 
 def classify_text(attributes: DataFrame) -> DataFrame:
@@ -101,49 +126,196 @@ def review_queue(results: DataFrame) -> DataFrame:
     return results.where(F.col("status") == MOD)
 
 
+def step_counts(results: DataFrame, steps: list[str] | None = None,
+                by: list[str] | None = None) -> DataFrame:
+    """Per-step counts as columns: rows taken (part 0), passed and mod rows.
+
+    One aggregation with partial combine per task; also valid on a stream.
+    """
+    everything = list(steps or STEPS) + [NO_STEP]
+    aggs = []
+    for i, name in enumerate(everything):
+        here = F.col("step") == name
+        aggs += [F.count_if(here & (F.col("part_index") == 0)).alias(f"taken_{name}"),
+                 F.count_if(here & (F.col("status") == PASSED)).alias(f"passed_{name}"),
+                 F.count_if(here & (F.col("status") == MOD)).alias(f"mod_{name}")]
+    return results.groupBy(*(by or [])).agg(*aggs)
+
+
+def step_metrics_from_counts(counts: DataFrame, steps: list[str] | None = None,
+                             by: list[str] | None = None) -> DataFrame:
+    """Five rows per count row: rows in, passed, mod and remaining of each step in order."""
+    steps = list(steps or STEPS)
+    total = sum((F.col(f"taken_{n}") for n in steps + [NO_STEP]), F.lit(0))
+    rows = []
+    before = F.lit(0)
+    for i, name in enumerate(steps):
+        rows_in = total - before
+        rows.append(F.struct(F.lit(i + 1).alias("step_order"), F.lit(name).alias("step"),
+                             rows_in.cast("long").alias("rows_in"),
+                             F.col(f"passed_{name}").cast("long").alias("passed"),
+                             F.col(f"mod_{name}").cast("long").alias("mod"),
+                             (rows_in - F.col(f"taken_{name}")).cast("long").alias("remaining")))
+        before = before + F.col(f"taken_{name}")
+    return counts.select(*(by or []), F.inline(F.array(*rows)))
+
+
 def step_metrics(results: DataFrame, steps: list[str] | None = None,
                  by: list[str] | None = None) -> DataFrame:
     """Rows reaching, passed, rejected and handed on by each step, in cascade order.
 
     ``rows_in`` and ``remaining`` count input rows (part 0); ``passed`` and
-    ``mod`` count result rows, every part included.  With ``by``, the counts
-    are computed per group of those columns, every step listed for every group.
-    The aggregation is partial per task, so only a few rows per task and group
-    are shuffled.
+    ``mod`` count result rows, every part included.  One aggregation gives the
+    per-step counts as columns, and the step rows are generated from it, so
+    every step is listed even when nothing reached it.
     """
-    steps = list(steps or STEPS)
-    by = list(by or [])
-    order = F.create_map(*[x for i, s in enumerate(steps + [NO_STEP]) for x in (F.lit(s), F.lit(i + 1))])
-    counts = results.groupBy(*by, "step").agg(
-        F.count_if(F.col("part_index") == 0).alias("taken"),
-        F.count_if(F.col("status") == PASSED).alias("passed"),
-        F.count_if(F.col("status") == MOD).alias("mod"),
-    ).withColumn("_ord", order[F.col("step")])
-    spark = results.sparkSession
-    grid = spark.createDataFrame([(i + 1, s) for i, s in enumerate(steps)], "step_order int, step string")
-    groups = counts.select(*by).distinct() if by else None
-    grid = grid.crossJoin(F.broadcast(groups)) if groups is not None else grid
-    totals = counts.groupBy(*by).agg(F.sum("taken").alias("_total")) if by else \
-        counts.agg(F.sum("taken").alias("_total"))
-    # rows_in of step k: all rows less those taken by steps 1..k-1.
-    before = (grid.alias("g").join(counts.alias("c"), [F.col(f"g.{b}").eqNullSafe(F.col(f"c.{b}")) for b in by]
-                                   + [F.col("c._ord") < F.col("g.step_order")], "left")
-              .groupBy(*[F.col(f"g.{b}").alias(b) for b in by], F.col("g.step_order"), F.col("g.step"))
-              .agg(F.coalesce(F.sum("c.taken"), F.lit(0)).alias("_before")))
-    own = counts.select(*by, "step", "taken", "passed", "mod")
-    keys = [F.col(f"b.{b}").eqNullSafe(F.col(f"o.{b}")) for b in by] + [F.col("b.step") == F.col("o.step")]
-    out = before.alias("b").join(own.alias("o"), keys, "left")
-    if by:
-        out = out.join(totals.alias("t"), [F.col(f"b.{b}").eqNullSafe(F.col(f"t.{b}")) for b in by], "left")
-    else:
-        out = out.crossJoin(totals.alias("t"))
-    rows_in = (F.coalesce(F.col("t._total"), F.lit(0)) - F.col("b._before")).cast("long")
-    taken = F.coalesce(F.col("o.taken"), F.lit(0))
-    return out.select(
-        *[F.col(f"b.{b}").alias(b) for b in by],
-        F.col("b.step_order").cast("int").alias("step_order"), F.col("b.step").alias("step"),
-        rows_in.alias("rows_in"),
-        F.coalesce(F.col("o.passed"), F.lit(0)).cast("long").alias("passed"),
-        F.coalesce(F.col("o.mod"), F.lit(0)).cast("long").alias("mod"),
-        (rows_in - taken).cast("long").alias("remaining"),
-    )
+    return step_metrics_from_counts(step_counts(results, steps, by), steps, by)
+
+
+def extract_quantities(attributes: DataFrame) -> DataFrame:
+    """Sign, number text and unit text of every value that is one written quantity.
+
+    One row per input row; ``matched`` is false (and the parts null) for null,
+    overlong or non-matching values.
+    """
+    d = _parsed(attributes, "quantity")
+    hit = F.col("_step") == "quantity"
+    return d.select("row_id", hit.alias("matched"),
+                    F.when(hit, F.col("_sign1")).alias("sign"),
+                    F.when(hit, F.col("_q1_number")).alias("number"),
+                    F.when(hit, F.col("_written1")).alias("unit"))
+
+
+def evaluate_quantities(attributes: DataFrame) -> DataFrame:
+    """Kind, unsigned four-decimal magnitude and zero-denominator error of each quantity."""
+    d = _parsed(attributes, "quantity").where(F.col("_step") == "quantity")
+    return d.select("row_id", F.col("_kind1").alias("kind"),
+                    F.col("_val1").cast("double").alias("magnitude"),
+                    F.col("_err1").alias("error"))
+
+
+def format_magnitudes(attributes: DataFrame) -> DataFrame:
+    """Each evaluated magnitude printed at four decimals without trailing zeros."""
+    d = _parsed(attributes, "quantity").where(
+        (F.col("_step") == "quantity") & F.col("_val1").isNotNull())
+    return d.select("row_id", F.col("_val1").cast("double").alias("magnitude"),
+                    F.col("_val1").alias("text"))
+
+
+def standardize_units(attributes: DataFrame, units: DataFrame) -> DataFrame:
+    """Canonical unit of each quantity's written unit; unknown spellings kept and flagged."""
+    d = run_single_step(attributes, units, "quantity", keep_internal=True)
+    return d.select("row_id", F.col("_written1").alias("written"),
+                    F.when(F.col("_known1"), F.col("_canon1")).otherwise(F.col("_written1"))
+                    .alias("unit"),
+                    F.col("_known1").alias("known"))
+
+
+def unknown_units(attributes: DataFrame, units: DataFrame) -> DataFrame:
+    """Quantity rows whose written unit is in neither column of the dictionary."""
+    d = run_single_step(attributes, units, "quantity", keep_internal=True)
+    return d.where(~F.col("_known1")).select(
+        "row_id", "l3_name", "attribute_name", F.col("_v").alias("attribute_value"),
+        F.col("_written1").alias("written"))
+
+
+def _thread_token(pattern: str) -> Column:
+    """Text of the first QTY inside a thread pattern, trimmed."""
+    return strip(F.regexp_extract(F.col("_s"), pattern, 1))
+
+
+def split_imperial_threads(attributes: DataFrame) -> DataFrame:
+    """Imperial thread sizes (``#10-32``) as a diameter token and a threads-per-inch token."""
+    d = _parsed(attributes, "thread").where(
+        (F.col("_step") == "thread") & F.col("_rec").startswith("I"))
+    qty = f"(?i)^#?({G.qty_pattern()}){G.WS}*-{G.WS}*[0-9]+\\z"
+    return d.select("row_id", "part_index", "child_attribute",
+                    F.when(F.col("part_index") == 0, _thread_token(qty))
+                    .otherwise(F.col("_q1_number")).alias("token"),
+                    F.col("_s").startswith("#").alias("gauge"))
+
+
+def split_metric_threads(attributes: DataFrame) -> DataFrame:
+    """Metric thread sizes (``M12 x 1.5``) as a diameter token and a pitch token."""
+    d = _parsed(attributes, "thread").where(
+        (F.col("_step") == "thread") & F.col("_rec").startswith("M"))
+    qty = G.metric_thread_pattern().replace("(?i)^m", "(?i)^m(", 1)
+    qty = qty.replace(G.qty_pattern(), G.qty_pattern() + ")", 1)
+    return d.select("row_id", "part_index", "child_attribute",
+                    F.when(F.col("part_index") == 0, _thread_token(qty))
+                    .otherwise(F.col("_q1_number")).alias("token"))
+
+
+def extract_ranges(attributes: DataFrame, units: DataFrame,
+                   opts: CleanOptions | None = None) -> DataFrame:
+    """Both endpoints of ``A to B`` values, each cleaned as a quantity, before validation."""
+    d = run_single_step(attributes, units, "range", opts, keep_internal=True)
+    return d.select("row_id",
+                    F.col("_esign1").alias("polarity1"), F.col("_eval1").alias("value1"),
+                    F.col("_eunit1").alias("unit1"), F.col("_eerr1").alias("error1"),
+                    F.col("_esign2").alias("polarity2"), F.col("_eval2").alias("value2"),
+                    F.col("_eunit2").alias("unit2"), F.col("_eerr2").alias("error2"))
+
+
+def validate_ranges(attributes: DataFrame, units: DataFrame,
+                    opts: CleanOptions | None = None) -> DataFrame:
+    """Swap plus-to-minus ranges, share a missing unit, reject differing units."""
+    d = run_single_step(attributes, units, "range", opts, keep_internal=True)
+    d = d.where(F.col("_rerr").isNull())
+    bad = F.col("_reason") == UNIT_MISMATCH
+    return d.select("row_id", F.col("_p1").alias("polarity1"), F.col("_x1").alias("value1"),
+                    F.col("_u1").alias("unit1"), F.col("_p2").alias("polarity2"),
+                    F.col("_x2").alias("value2"), F.col("_u2").alias("unit2"),
+                    F.when(bad, F.lit(MOD)).otherwise(F.lit(PASSED)).alias("status"),
+                    F.when(bad, F.col("_reason")).alias("mod_reason"))
+
+
+def attach_unit_metadata(attributes: DataFrame, units: DataFrame,
+                         opts: CleanOptions | None = None) -> DataFrame:
+    """Display rules (fraction style, blank) of each passed numeric row's unit."""
+    d = run_steps(attributes, units, ("quantity", "dimension", "range"), opts, keep_internal=True)
+    d = d.where(F.col("_status") == PASSED)
+    return d.select("row_id", "part_index", F.col("_u1").alias("unit1"),
+                    F.coalesce(F.col("_frac"), F.lit(False)).alias("fraction"),
+                    F.coalesce(F.col("_spaced"), F.lit(False)).alias("spaced"))
+
+
+def render_text(attributes: DataFrame) -> DataFrame:
+    """Display strings of text values: title case for categories, lower case for free text."""
+    return classify_text(attributes).select("row_id", "data_type", "value1", "display_value")
+
+
+def render_fractions(attributes: DataFrame, units: DataFrame, max_denominator: int = 10) -> DataFrame:
+    """Nearest fraction with a bounded denominator for every passed quantity magnitude."""
+    d = clean_quantities(attributes, units).where(
+        (F.col("status") == PASSED) & F.col("magnitude1").isNotNull())
+    d = with_fraction_text(d, "magnitude1", "fraction_text", max_denominator)
+    return d.select("row_id", "magnitude1", "fraction_text")
+
+
+def render_quantities(attributes: DataFrame, units: DataFrame,
+                      opts: CleanOptions | None = None) -> DataFrame:
+    """Display strings of passed quantities with a unit (single values and dimension parts)."""
+    d = run_steps(attributes, units, ("quantity", "dimension"), opts)
+    d = d.where((F.col("status") == PASSED) & (F.col("data_type") == "numerical_with_unit"))
+    return d.select("row_id", "part_index", "display_value")
+
+
+def render_ranges(attributes: DataFrame, units: DataFrame,
+                  opts: CleanOptions | None = None) -> DataFrame:
+    """Display strings of passed ranges."""
+    d = clean_ranges(attributes, units, opts).where(F.col("status") == PASSED)
+    return d.select("row_id", "display_value")
+
+
+def build_display(attributes: DataFrame, units: DataFrame,
+                  opts: CleanOptions | None = None) -> DataFrame:
+    """Display strings of every passed text, quantity, dimension and range row.
+
+    Rows whose display comes out empty become ``mod`` with reason
+    ``could not build display_value``.
+    """
+    d = run_steps(attributes, units, ("text", "quantity", "dimension", "range"), opts)
+    d = d.where((F.col("status") == PASSED) | (F.col("mod_reason") == NO_DISPLAY))
+    return d.select("row_id", "part_index", "data_type", "attribute_value", "display_value",
+                    "status", "mod_reason")

@@ -6,9 +6,10 @@ One narrow pass over the prepared attribute table:
    A numeric gate evaluates its regular expression once per row with
    ``regexp_replace``, which packs every capture group into one delimited
    string; a changed string means the value matched.
-2. **Parts.**  The packed groups become an array of 1-3 parts (a thread gives a
+2. **Parts.**  Each row is exploded over its 1-3 part indexes (a thread gives a
    diameter and a pitch or threads-per-inch part, a dimension two or three
-   components, a range one part with two endpoints), expanded with ``inline``.
+   components, a range one part with two endpoints); each part picks its
+   fields out of the packed groups.
 3. **Numbers.**  Each endpoint's number text is evaluated, rounded and printed
    (see ``functions.numbers``).
 4. **Units.**  Written units are looked up in the resolved dictionary with a
@@ -21,6 +22,7 @@ a generator or a broadcast join.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -102,26 +104,36 @@ def text_gate() -> Column:
 
 
 def apply_gates(prepared: DataFrame, opts: CleanOptions) -> DataFrame:
-    """Add ``_v``, ``_s``, ``_step`` (first step whose gate takes the row) and ``_rec``."""
+    """Add ``_v``, ``_s``, ``_step`` (first step whose gate takes the row) and ``_rec``.
+
+    ``_step`` is one ordered ``CASE`` of pattern tests, so a row stops at the
+    first gate that takes it.  ``_rec`` then runs only the chosen step's
+    pattern once more, packing its capture groups.
+    """
     df = prepared.drop(*[c for c in RESULT_NAMES if c in prepared.columns])
     df = df.withColumns({"_v": F.col("attribute_value"),
-                               "_s": strip(F.col("attribute_value"))})
-    df = df.withColumns({"_step": F.lit(None).cast("string"), "_rec": F.lit(None).cast("string")})
+                         "_s": strip(F.col("attribute_value"))})
+    step_expr = None
+    rec_expr = None
     for step in opts.steps:
-        free = F.col("_step").isNull()
         if step == "text":
-            df = df.withColumn("_step", F.when(free & text_gate(), F.lit("text"))
-                               .otherwise(F.col("_step")))
-            continue
-        for src, pattern, repl, cond in _gate_alternatives(step, opts):
-            df = df.withColumn("_raw", F.when(F.col("_step").isNull() & cond,
-                                              F.regexp_replace(F.col(src), pattern, repl)))
-            df = df.withColumn("_hit", F.col("_raw").isNotNull() & (F.col("_raw") != F.col(src)))
-            df = df.withColumns({
-                "_step": F.when(F.col("_hit"), F.lit(step)).otherwise(F.col("_step")),
-                "_rec": F.when(F.col("_hit"), F.col("_raw")).otherwise(F.col("_rec")),
-            }).drop("_raw", "_hit")
-    return df.withColumn("_step", F.coalesce(F.col("_step"), F.lit(NO_STEP)))
+            cond = text_gate()
+        else:
+            alts = _gate_alternatives(step, opts)
+            cond = alts[0][3] & functools.reduce(
+                lambda acc, alt: acc | F.col(alt[0]).rlike(alt[1]), alts[1:],
+                F.col(alts[0][0]).rlike(alts[0][1]))
+            packed = None
+            for src, pattern, repl, _ in reversed(alts):
+                rep = F.regexp_replace(F.col(src), pattern, repl)
+                packed = rep if packed is None else F.when(F.col(src).rlike(pattern), rep).otherwise(packed)
+            rec_expr = (F.when(F.col("_step") == step, packed) if rec_expr is None
+                        else rec_expr.when(F.col("_step") == step, packed))
+        step_expr = (F.when(cond, F.lit(step)) if step_expr is None
+                     else step_expr.when(cond, F.lit(step)))
+    df = df.withColumn("_step", step_expr.otherwise(F.lit(NO_STEP)) if step_expr is not None
+                       else F.lit(NO_STEP))
+    return df.withColumn("_rec", rec_expr if rec_expr is not None else F.lit(None).cast("string"))
 
 
 def _g(i: int | Column) -> Column:
@@ -315,8 +327,8 @@ def render(df: DataFrame, opts: CleanOptions) -> DataFrame:
     })
 
 
-def finish(df: DataFrame) -> DataFrame:
-    """Project the result table's columns in their fixed order."""
+def finish(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Project the result table's columns in their fixed order, then ``carry``."""
     step = F.col("_step")
     numeric = step.isin("quantity", "thread", "dimension", "range")
     is_thread = step == "thread"
@@ -345,15 +357,16 @@ def finish(df: DataFrame) -> DataFrame:
         "magnitude1": F.when(numeric, F.col("_m1")),
         "magnitude2": F.when(step == "range", F.col("_m2")),
     }
-    return df.select(*[cols[n].alias(n) for n in RESULT_TABLE_NAMES])
+    return df.select(*[cols[n].alias(n) for n in RESULT_TABLE_NAMES], *carry)
 
 
 def run_engine(prepared: DataFrame, resolved_units: DataFrame, opts: CleanOptions,
-               keep_internal: bool = False) -> DataFrame:
+               keep_internal: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Gate, split, evaluate, look up, judge and render every prepared row.
 
     With ``keep_internal`` the working columns (``_step``, ``_kind1`` ...) are
-    kept for the component operators that report intermediate results.
+    kept for the component operators that report intermediate results;
+    ``carry`` names extra input columns passed through to every result row.
     """
     df = apply_gates(prepared, opts)
     df = build_parts(df)
@@ -362,7 +375,7 @@ def run_engine(prepared: DataFrame, resolved_units: DataFrame, opts: CleanOption
     df = join_units(df, resolved_units, "_written2", "2")
     df = resolve_outcome(df, opts)
     df = render(df, opts)
-    return df if keep_internal else finish(df)
+    return df if keep_internal else finish(df, carry)
 
 
 __all__ = ["CleanOptions", "run_engine", "apply_gates", "build_parts", "evaluate_endpoints",
