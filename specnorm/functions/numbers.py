@@ -19,6 +19,7 @@ still fuses them into one loop.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -131,41 +132,54 @@ def with_round4_text(df: DataFrame, x: str, out: str) -> DataFrame:
     return df.drop(*[n for stage in stages[:-1] for n, _ in stage])
 
 
+def _lcm_upto(n: int) -> int:
+    out = 1
+    for d in range(2, n + 1):
+        out = out * d // math.gcd(out, d)
+    return out
+
+
 def with_fraction_text(df: DataFrame, x: str, out: str, max_denominator: int = 10) -> DataFrame:
     """Add ``out``: the nearest fraction n/d to ``x`` with 1 <= d <= max_denominator.
 
     Whole numbers print as the integer alone; everything else as ``n/d``,
     improper if need be (1.5 gives 3/2) and ``0/1`` for tiny values.
+
+    For each denominator ``d`` the nearest numerator is ``n = round(F * d)``
+    with error ``e = |F * d - n * 2**57|`` on the scaled fractional part ``F``.
+    The best ``d`` minimises ``e / d``; scaling by the least common multiple
+    ``L`` of 1..max_denominator makes that key the exact integer ``e * (L / d)``.
+    One ``least`` over ``(key, d, n)`` structs then picks the best, the smaller
+    ``d`` on a tie, in a single flat expression.
     """
-    if not 1 <= max_denominator <= 60:
-        raise ValueError("max_denominator must lie in 1..60 (long arithmetic)")
+    lcm = _lcm_upto(max_denominator)
+    if max_denominator < 1 or lcm * _TWO_57 >= 10 ** 38:
+        raise ValueError("max_denominator must be at least 1 and small enough for exact decimal keys")
     t = f"__fr_{out}_"
     c = F.col
     one57 = F.lit(_TWO_57).cast("long")
     half57 = F.lit(_TWO_56).cast("long")
+    g = c(t + "g")
 
-    def best() -> Column:
-        g = c(t + "g")
-        init = F.struct(F.lit(0).cast("long").alias("n"), F.lit(1).cast("long").alias("d"),
-                        F.abs(g).alias("e"))
-
-        def step(acc: Column, d: Column) -> Column:
-            dl = d.cast("long")
-            n = F.shiftright(g * dl + half57, 57)
-            e = F.abs(g * dl - n * one57)
-            return F.when(e * acc["d"] < acc["e"] * dl,
-                          F.struct(n.alias("n"), dl.alias("d"), e.alias("e"))).otherwise(acc)
+    def candidate(d: int) -> Column:
+        n = F.shiftright(g * d + half57, 57)
+        e = F.abs(g * d - n * one57)
+        key = e.cast("decimal(18,0)") * F.lit(lcm // d).cast("decimal(20,0)")
+        return F.struct(key.alias("k"), F.lit(d).cast("long").alias("d"), n.alias("n"))
 
-        return F.aggregate(F.sequence(F.lit(1), F.lit(max_denominator)), init, step)
+    def best() -> Column:
+        cands = [candidate(d) for d in range(1, max_denominator + 1)]
+        return cands[0] if len(cands) == 1 else F.least(*cands)
 
     stages: list[Stage] = [
         [(t + "w", lambda: c(x) - F.pmod(c(x), F.lit(1.0)))],
         [(t + "g", lambda: F.when(c(x) != c(t + "w"),
                                   ((c(x) - c(t + "w")) * float(_TWO_57)).cast("long")))],
-        [(t + "b", lambda: F.when(c(t + "g").isNotNull(), best()))],
+        [(t + "b", lambda: F.when(g.isNotNull(), best()))],
         [(out, lambda: F.when(c(x).isNull() | F.isnan(c(x)), F.lit(None).cast("string"))
           .when(c(x) == c(t + "w"), integer_text(c(t + "w")))
-          .otherwise(F.concat((c(t + "w").cast("long") * c(t + "b")["d"] + c(t + "b")["n"]).cast("string"),
+          .otherwise(F.concat((c(t + "w").cast("long") * c(t + "b")["d"] + c(t + "b")["n"])
+                              .cast("string"),
                               F.lit("/"), c(t + "b")["d"].cast("string"))))],
     ]
     df = staged(df, stages)

@@ -196,8 +196,10 @@ def evaluate_quantities(attributes: DataFrame) -> DataFrame:
 
 def format_magnitudes(attributes: DataFrame) -> DataFrame:
     """Each evaluated magnitude printed at four decimals without trailing zeros."""
+    # A matched quantity has a magnitude exactly when it has no number error;
+    # filtering on the error keeps the rounding stages out of the predicate.
     d = _parsed(attributes, "quantity").where(
-        (F.col("_step") == "quantity") & F.col("_val1").isNotNull())
+        (F.col("_step") == "quantity") & F.col("_err1").isNull())
     return d.select("row_id", F.col("_val1").cast("double").alias("magnitude"),
                     F.col("_val1").alias("text"))
 

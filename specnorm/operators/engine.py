@@ -34,7 +34,7 @@ from ..functions.numbers import (NO_NUMBER, number_error, number_kind, raw_magni
 from ..functions.text import max_segment_words, strip, title_case, title_case_list, word_count
 from ..schema import (INVALID_UNIT, MOD, NO_DISPLAY, NO_STEP, PASSED, REMAIN, RESULT_NAMES,
                       RESULT_TABLE_NAMES, STEPS, UNIT_MISMATCH, UNPROCESSED)
-from .units import join_units
+from .units import bounded_broadcast, join_units
 
 MAX_NUMERIC_LENGTH = 200
 QTY_N = len(G.QTY_GROUPS)
@@ -318,8 +318,14 @@ def render(df: DataFrame, opts: CleanOptions) -> DataFrame:
     pre_passed = F.col("_reason").isNull() & (F.col("_step") != NO_STEP)
     df = df.withColumn("_display", F.when(
         F.col("_step") == "thread", F.col("_s")).when(pre_passed, display))
+    # The display is empty exactly when the text it is built from is empty:
+    # quantities with a unit and ranges always print a unit or a joiner, and
+    # every other type prints the value itself, lower- or title-cased.  Testing
+    # the source rather than the rendered string keeps status cheap, so filters
+    # on it do not drag the whole rendering along.
     built_empty = (pre_passed & (F.col("_step") != "thread")
-                   & (F.col("_display").isNull() | (F.col("_display") == "")))
+                   & ~dt.isin("numerical_with_unit", "range1")
+                   & (F.col("_v").isNull() | (F.col("_v") == "")))
     return df.withColumns({
         "_reason": F.when(built_empty, F.lit(NO_DISPLAY)).otherwise(F.col("_reason")),
         "_status": (F.when(F.col("_step") == NO_STEP, F.lit(REMAIN))
@@ -371,8 +377,9 @@ def run_engine(prepared: DataFrame, resolved_units: DataFrame, opts: CleanOption
     df = apply_gates(prepared, opts)
     df = build_parts(df)
     df = evaluate_endpoints(df)
-    df = join_units(df, resolved_units, "_written1", "1")
-    df = join_units(df, resolved_units, "_written2", "2")
+    lookup = bounded_broadcast(resolved_units)
+    df = join_units(df, lookup, "_written1", "1")
+    df = join_units(df, lookup, "_written2", "2")
     df = resolve_outcome(df, opts)
     df = render(df, opts)
     return df if keep_internal else finish(df, carry)

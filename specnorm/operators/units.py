@@ -21,7 +21,12 @@ MAX_BROADCAST_ROWS = 100_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check runs one small job (it stops after ``max_rows + 1`` rows).  The
+    result carries no hint when the table is above the bound, so the join
+    falls back to a shuffle join and never ships an unbounded table.
+    """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
@@ -78,8 +83,11 @@ def resolve_unit_dictionary(units: DataFrame) -> DataFrame:
 
 
 def unit_lookup(resolved: DataFrame, suffix: str) -> DataFrame:
-    """The resolved dictionary with columns renamed for one endpoint, ready to join."""
-    return bounded_broadcast(resolved.select(
+    """The resolved dictionary with columns renamed for one endpoint, ready to join.
+
+    A broadcast hint on ``resolved`` (see ``bounded_broadcast``) carries over.
+    """
+    return (resolved.select(
         F.col("spelling").alias(f"_sp{suffix}"),
         F.col("canonical").alias(f"_canon{suffix}"),
         F.col("fraction").alias(f"_frac{suffix}"),

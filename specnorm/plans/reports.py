@@ -114,10 +114,11 @@ def magnitude_outliers(results: DataFrame, min_rows: int = 20, fence: float = 3.
         F.min_by("value", F.when(F.col("cum") >= r1, F.col("value"))).alias("q1"),
         F.min_by("value", F.when(F.col("cum") >= r3, F.col("value"))).alias("q3"))
     iqr = F.col("q3") - F.col("q1")
-    out = vals.join(quart, [vals[k].eqNullSafe(quart[k]) for k in keys])
+    # One row per group: a small side, joined on renamed keys (null-safe).
+    quart = quart.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "q1", "q3")
+    out = vals.join(quart, [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys])
     out = out.where((F.col("value") < F.col("q1") - fence * iqr) | (F.col("value") > F.col("q3") + fence * iqr))
-    return out.select("row_id", vals["l3_name"], vals["attribute_name"], vals["unit1"],
-                      "value", "q1", "q3")
+    return out.select("row_id", *keys, "value", "q1", "q3")
 
 
 def thread_size_catalog(results: DataFrame) -> DataFrame:
