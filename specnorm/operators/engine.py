@@ -367,17 +367,20 @@ def finish(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
 
 def run_engine(prepared: DataFrame, resolved_units: DataFrame, opts: CleanOptions,
-               keep_internal: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
+               keep_internal: bool = False, carry: tuple[str, ...] = (),
+               lookup_checked: bool = False) -> DataFrame:
     """Gate, split, evaluate, look up, judge and render every prepared row.
 
     With ``keep_internal`` the working columns (``_step``, ``_kind1`` ...) are
     kept for the component operators that report intermediate results;
     ``carry`` names extra input columns passed through to every result row.
+    ``lookup_checked`` says ``resolved_units`` already went through
+    ``bounded_broadcast``, so repeated runs (one per micro-batch) skip the check.
     """
     df = apply_gates(prepared, opts)
     df = build_parts(df)
     df = evaluate_endpoints(df)
-    lookup = bounded_broadcast(resolved_units)
+    lookup = resolved_units if lookup_checked else bounded_broadcast(resolved_units)
     df = join_units(df, lookup, "_written1", "1")
     df = join_units(df, lookup, "_written2", "2")
     df = resolve_outcome(df, opts)

@@ -60,3 +60,28 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
 def signed(magnitude: str, polarity: str) -> Column:
     """The magnitude, negative when the polarity is exactly ``-``."""
     return F.when(F.col(polarity) == "-", -F.col(magnitude)).otherwise(F.col(magnitude))
+
+
+def checkpoint_dir(spark) -> str:
+    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+
+    Raises when none is configured: lineage must be cut into storage that
+    every executor and a restarted driver can read, never a local folder.
+    """
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` as a reliable checkpoint and continue from the stored copy.
+
+    Used where a job feeds one cleaning pass into another, so the second plan
+    starts from stored rows instead of the first pass's expressions; the
+    stored copy also survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

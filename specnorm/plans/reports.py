@@ -17,7 +17,7 @@ from ..functions.text import lower_strip, strip
 from ..operators.engine import CleanOptions, run_engine
 from ..operators.units import bounded_broadcast, resolve_unit_dictionary
 from ..schema import INVALID_UNIT, MOD, PASSED, REMAIN, STEPS
-from .common import global_rank, label, signed, top_k_per_group
+from .common import cut_lineage, global_rank, label, signed, top_k_per_group
 
 NUMERIC_STEPS = ["quantity", "thread", "dimension", "range"]
 
@@ -393,10 +393,10 @@ def cleaning_stability_check(results: DataFrame, units: DataFrame,
     is one narrow pass with no join.
     """
     first = results.where((F.col("status") == PASSED) & F.col("step").isin("quantity", "range"))
-    again = first.select("ext_pid", "l3_name", "attribute_name",
-                         F.col("display_value").alias("attribute_value"), "row_id",
-                         F.col("part_index").alias("first_part"),
-                         F.col("display_value").alias("first_display"))
+    again = cut_lineage(first.select("ext_pid", "l3_name", "attribute_name",
+                                     F.col("display_value").alias("attribute_value"), "row_id",
+                                     F.col("part_index").alias("first_part"),
+                                     F.col("display_value").alias("first_display")))
     out = run_engine(again, resolve_unit_dictionary(units), opts or CleanOptions(), keep_internal=True)
     out = out.where(F.col("part_index") == 0)
     second = F.when((F.col("_status") == PASSED) | (F.col("_step") == "thread"), F.col("_display"))

@@ -23,7 +23,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 from ..operators.cleaners import step_metrics_from_counts, step_counts
 from ..operators.engine import CleanOptions, run_engine
 from ..operators.prepare import normalize_labels, strip_guard_prefix
-from ..operators.units import resolve_unit_dictionary
+from ..operators.units import bounded_broadcast, resolve_unit_dictionary
 from ..plans.changes import UpsertTable, change_events
 from ..schema import INVALID_UNIT, MOD, RESULT_TABLE_NAMES
 
@@ -52,14 +52,22 @@ def distinct_changes(stream: DataFrame, watermark_col: str = "received_at",
     return stream.withWatermark(watermark_col, delay).dropDuplicatesWithinWatermark(["change_id"])
 
 
-def clean_changes(changes: DataFrame, units: DataFrame, keep_internal: bool = False) -> DataFrame:
-    """Clean upsert changes as the cascade cleans attribute rows; ``row_id`` is the change id."""
+def unit_lookup(units: DataFrame) -> DataFrame:
+    """The resolved dictionary, size-checked for broadcast once per stream."""
+    return bounded_broadcast(resolve_unit_dictionary(units))
+
+
+def clean_changes(changes: DataFrame, lookup: DataFrame, keep_internal: bool = False) -> DataFrame:
+    """Clean upsert changes as the cascade cleans attribute rows; ``row_id`` is the change id.
+
+    ``lookup`` comes from ``unit_lookup``.
+    """
     rows = changes.where(F.col("op") == "upsert").select(
         "ext_pid", "l3_name", "attribute_name", "attribute_value",
         F.col("change_id").alias("row_id"), "change_id", "changed_at")
     prepared = strip_guard_prefix(normalize_labels(rows), ["attribute_value"])
-    return run_engine(prepared, resolve_unit_dictionary(units), CleanOptions(),
-                      keep_internal=keep_internal, carry=("change_id", "changed_at"))
+    return run_engine(prepared, lookup, CleanOptions(), keep_internal=keep_internal,
+                      carry=("change_id", "changed_at"), lookup_checked=True)
 
 
 def _run(query: StreamingQuery) -> None:
@@ -72,17 +80,19 @@ REVIEW_COLUMNS = ["change_id"] + [c for c in RESULT_TABLE_NAMES if c != "row_id"
 
 
 def stream_review_queue(spark: SparkSession, source: str, units: DataFrame, checkpoint: str,
-                        output: str) -> DataFrame:
+                        output: str, files_per_batch: int = 1) -> DataFrame:
     """Append the rejected results of every distinct upsert change to a review table.
 
     Runs the stream to the end of the available input (``availableNow``) and
     returns the review table.
     """
+    lookup = unit_lookup(units)
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_changes(batch, units).where(F.col("status") == MOD).select(*REVIEW_COLUMNS)
+        rows = clean_changes(batch, lookup).where(F.col("status") == MOD).select(*REVIEW_COLUMNS)
         rows.write.mode("overwrite").parquet(posixpath.join(output, f"batch={batch_id}"))
 
-    q = (distinct_changes(read_changes(spark, source)).writeStream.foreachBatch(sink)
+    q = (distinct_changes(read_changes(spark, source, files_per_batch)).writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
     return spark.read.schema(_review_schema(spark)).parquet(output).select(*REVIEW_COLUMNS)
@@ -95,7 +105,7 @@ def _review_schema(spark: SparkSession) -> StructType:
 
 
 def stream_clean_changes(spark: SparkSession, source: str, units: DataFrame, checkpoint: str,
-                         table_root: str) -> DataFrame:
+                         table_root: str, files_per_batch: int = 1) -> DataFrame:
     """Keep one current cleaned result per product attribute as edits stream in.
 
     Each micro-batch is merged into a bucketed upsert table; the latest event
@@ -106,7 +116,7 @@ def stream_clean_changes(spark: SparkSession, source: str, units: DataFrame, che
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
 
-    q = (distinct_changes(read_changes(spark, source)).writeStream.foreachBatch(sink)
+    q = (distinct_changes(read_changes(spark, source, files_per_batch)).writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
     cols = ["ext_pid", "attribute_key", "change_id"] + [
@@ -115,14 +125,15 @@ def stream_clean_changes(spark: SparkSession, source: str, units: DataFrame, che
 
 
 def stream_step_metrics(spark: SparkSession, source: str, units: DataFrame, checkpoint: str,
-                        output: str) -> DataFrame:
+                        output: str, files_per_batch: int = 1) -> DataFrame:
     """Running per-step counts over all distinct upsert changes received so far.
 
     The counts are a streaming aggregation (state in the checkpoint); each
     micro-batch writes the complete counts, and the metrics are derived from
     the latest counts.
     """
-    cleaned = clean_changes(distinct_changes(read_changes(spark, source)), units)
+    cleaned = clean_changes(distinct_changes(read_changes(spark, source, files_per_batch)),
+                            unit_lookup(units))
     counts = step_counts(cleaned)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +165,7 @@ def stream_unknown_units_hourly(spark: SparkSession, source: str, units: DataFra
     """
     stream = (read_changes(spark, source).withWatermark("changed_at", lateness)
               .dropDuplicatesWithinWatermark(["change_id"]))
-    internal = clean_changes(stream, units, keep_internal=True)
+    internal = clean_changes(stream, unit_lookup(units), keep_internal=True)
     rows = internal.where(F.col("_reason") == INVALID_UNIT).select(
         "changed_at", invalid_unit_spelling().alias("written_unit"))
     counts = rows.groupBy(F.window("changed_at", "1 hour"), "written_unit").agg(
