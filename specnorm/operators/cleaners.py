@@ -17,7 +17,7 @@ from ..functions.text import strip
 from ..schema import MOD, NO_DISPLAY, NO_STEP, PASSED, STEPS, UNIT_MISMATCH
 from .engine import CleanOptions, apply_gates, build_parts, evaluate_endpoints, run_engine
 from .prepare import prepare_attributes
-from .units import resolve_unit_dictionary
+from .units import checked_lookup
 
 RESULT_ORDER = ["row_id", "part_index"]
 
@@ -53,7 +53,7 @@ def clean_attributes(attributes: DataFrame, units: DataFrame,
     ``step`` and ``status`` (passed, mod or remain).
     """
     rows = attributes if prepared else prepare_attributes(spread(attributes))
-    return run_engine(rows, resolve_unit_dictionary(units), _opts(opts))
+    return run_engine(rows, checked_lookup(units), _opts(opts), lookup_checked=True)
 
 
 def run_single_step(attributes: DataFrame, units: DataFrame, step: str,
@@ -66,8 +66,8 @@ def run_single_step(attributes: DataFrame, units: DataFrame, step: str,
 def run_steps(attributes: DataFrame, units: DataFrame, steps: tuple[str, ...],
               opts: CleanOptions | None = None, keep_internal: bool = False) -> DataFrame:
     """The engine with the given steps, in that order, over every prepared row."""
-    return run_engine(prepare_attributes(spread(attributes)), resolve_unit_dictionary(units),
-                      _opts(opts, steps=steps), keep_internal=keep_internal)
+    return run_engine(prepare_attributes(spread(attributes)), checked_lookup(units),
+                      _opts(opts, steps=steps), keep_internal=keep_internal, lookup_checked=True)
 
 
 def _parsed(attributes: DataFrame, step: str, opts: CleanOptions | None = None) -> DataFrame:

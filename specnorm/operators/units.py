@@ -31,6 +31,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def checked_lookup(units: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The resolved dictionary, marked for broadcast when provably small.
+
+    Resolution yields at most two rows per raw dictionary row (its spelling
+    and its canonical unit), so counting the raw rows bounds the lookup
+    without running the resolution twice.
+    """
+    resolved = resolve_unit_dictionary(units)
+    n = units.limit(max_rows + 1).count()
+    return F.broadcast(resolved) if 2 * n <= max_rows else resolved
+
+
 def check_units(units: DataFrame) -> DataFrame:
     """Fail with the missing names unless the six dictionary columns are present."""
     check_columns(units, UNIT_COLUMNS, "unit dictionary")

@@ -23,7 +23,7 @@ from pyspark.sql.types import (LongType, StringType, StructField, StructType, Ti
 from ..operators.cleaners import step_metrics_from_counts, step_counts
 from ..operators.engine import CleanOptions, run_engine
 from ..operators.prepare import normalize_labels, strip_guard_prefix
-from ..operators.units import bounded_broadcast, resolve_unit_dictionary
+from ..operators.units import checked_lookup
 from ..plans.changes import UpsertTable, change_events
 from ..schema import INVALID_UNIT, MOD, RESULT_TABLE_NAMES
 
@@ -54,7 +54,7 @@ def distinct_changes(stream: DataFrame, watermark_col: str = "received_at",
 
 def unit_lookup(units: DataFrame) -> DataFrame:
     """The resolved dictionary, size-checked for broadcast once per stream."""
-    return bounded_broadcast(resolve_unit_dictionary(units))
+    return checked_lookup(units)
 
 
 def clean_changes(changes: DataFrame, lookup: DataFrame, keep_internal: bool = False) -> DataFrame:
