@@ -21,6 +21,36 @@ from .common import cut_lineage, global_rank, label, signed, top_k_per_group
 
 NUMERIC_STEPS = ["quantity", "thread", "dimension", "range"]
 
+# Python's white-space set: the characters stripped from labels before they compare.
+_WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
+
+# Reference SQL (DuckDB dialect, over a view named attribute_values) stating what
+# top_raw_values_per_attribute (k = 10) and category_label_variants return; the
+# tests compare the Spark jobs against it.
+TOP_RAW_VALUES_PER_ATTRIBUTE_SQL = f"""
+SELECT attribute_name, rank, attribute_value, rows
+FROM (SELECT attribute_name, attribute_value, count(*) AS rows,
+             row_number() OVER (PARTITION BY attribute_name
+                                ORDER BY count(*) DESC, attribute_value) AS rank
+      FROM (SELECT trim(lower(attribute_name), '{_WHITESPACE}') AS attribute_name,
+                   attribute_value
+            FROM attribute_values WHERE attribute_value IS NOT NULL) AS a
+      GROUP BY attribute_name, attribute_value) AS c
+WHERE rank <= 10
+"""
+
+CATEGORY_LABEL_VARIANTS_SQL = f"""
+SELECT label_kind, label_key, spellings, rows
+FROM (SELECT 'category' AS label_kind, trim(lower(l3_name), '{_WHITESPACE}') AS label_key,
+             list_sort(list(DISTINCT l3_name)) AS spellings, count(*) AS rows
+      FROM attribute_values WHERE l3_name IS NOT NULL GROUP BY 1, 2
+      UNION ALL
+      SELECT 'attribute', trim(lower(attribute_name), '{_WHITESPACE}'),
+             list_sort(list(DISTINCT attribute_name)), count(*)
+      FROM attribute_values WHERE attribute_name IS NOT NULL GROUP BY 1, 2) AS v
+WHERE len(spellings) >= 2
+"""
+
 
 def mod_reason_summary(results: DataFrame) -> DataFrame:
     """Rejected and unprocessed rows by step, status and reason, with products touched."""
