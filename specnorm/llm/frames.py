@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,3 +21,20 @@ def for_arrow(rows: DataFrame, text: str, dropped: tuple[str, ...] = (), keep_te
     """
     names = [c for c in rows.columns if c not in dropped and (keep_text or c != text)]
     return rows.select(*(quoted(c).alias(f"c{i}") for i, c in enumerate(names)), quoted(text).alias("text")), names
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write rows that are read more than once to the session's shared folder and read them back.
+
+    The folder is the one named by spark.checkpoint.dir, which every executor must see, so the
+    stored rows outlive lost executors. Only a session without that setting gets a folder of
+    its own, as a local test session does.
+    """
+    spark = rows.sparkSession
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        shared = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(shared)
+    path = f"{shared.rstrip('/')}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
