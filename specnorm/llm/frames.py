@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def quoted(name: str) -> Column:
@@ -38,3 +39,19 @@ def stored(rows: DataFrame) -> DataFrame:
     path = f"{shared.rstrip('/')}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def rank_within(rows: DataFrame, keys: list[str], bucket: Column, order: list[Column], buckets: int, name: str) -> DataFrame:
+    """Number the rows of each key from 0 without gaps, by bucket and then `order`.
+
+    A key's rows are numbered bucket by bucket in parallel and shifted by the sizes of its
+    earlier buckets, so a key with most of the rows doesn't meet in one task. The table of
+    shifts has at most `buckets` rows for each key; use it for few keys only.
+    """
+    rows = rows.withColumn("__bucket", F.pmod(bucket, F.lit(buckets)).cast("int"))
+    earlier = Window.partitionBy(*keys).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = rows.groupBy(*keys, "__bucket").agg(F.count("*").alias("__n"))
+    shifts = shifts.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0))).drop("__n")
+    inside = F.row_number().over(Window.partitionBy(*keys, "__bucket").orderBy(*order))
+    return (rows.withColumn("__place", inside).join(F.broadcast(shifts), [*keys, "__bucket"])
+            .withColumn(name, F.col("__before") + F.col("__place") - 1).drop("__bucket", "__place", "__before"))
