@@ -27,9 +27,12 @@ def test_groups_stay_together_in_even_shards(spark):
 
 
 def test_a_group_larger_than_a_shard_fills_few(spark):
-    items = [(i, 1) for i in range(400)] + [(1000 + i, 2) for i in range(30)] + [(5, 2)] * 3 + [(2000 + i, 100 + i) for i in range(570)]
-    parts = check(assign_shards(spark.createDataFrame(items, "doc_id long, group long"), 10).collect(), items, 10)
-    assert len(parts[1]) <= 6 and len(parts[2]) <= 2
+    items = [(i, 1) for i in range(8000)] + [(10_000 + i, 2) for i in range(600)] + [(5, 2)] * 3 + [(20_000 + i, 100 + i) for i in range(11_400)]
+    rows = assign_shards(spark.createDataFrame(items, "doc_id long, group long"), 10).collect()
+    check(rows, items, 10)
+    largest = lambda group, n: sum(k for _, k in Counter(r.shard for r in rows if r.group == group).most_common(n))
+    assert largest(1, 5) >= 0.95 * 8000  # a shard holds 2000 and leaves a twentieth to unlinked items
+    assert largest(2, 1) >= 0.95 * 603
 
 
 def test_empty_and_small_tables(spark):
