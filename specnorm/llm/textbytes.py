@@ -13,6 +13,7 @@ import pyarrow as pa
 
 #: Text bytes handled at once; a longer text comes alone. Bounds the memory of a task.
 SLICE_BYTES = 1 << 20
+SLICE_TEXTS = 1 << 16
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -35,7 +36,7 @@ ALPHANUMERIC[48:58] = ALPHANUMERIC[97:123] = ALPHANUMERIC[128:] = True
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into slices of at most `limit` text bytes (or one text).
+    """Cut batches into slices of at most `limit` text bytes (or one text) and SLICE_TEXTS texts.
 
     Yields the slice, its text bytes back to back, and the n + 1 offsets of its texts.
     A null text counts as empty.
@@ -53,6 +54,7 @@ def slices(
         first = 0
         while first < len(texts):
             last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
+            last = min(last, first + SLICE_TEXTS)
             yield batch.slice(first, last - first), held[ends[first] : ends[last]], ends[first : last + 1] - ends[first]
             first = last
 
