@@ -83,9 +83,9 @@ def significant_ratio(raw: np.ndarray, target: np.ndarray, errors: float = 3.0,
     return np.where((np.abs(ratio) >= least) & (np.abs(target - expected) >= errors * np.sqrt(expected + 1)), ratio, 0.0)
 
 
-def score(documents: DataFrame, ratio: np.ndarray, text: str = "text") -> DataFrame:
-    """Replace the text by log_weight, the log of its importance; 0 for a text without words."""
-    source, kept = for_arrow(documents, text, ("log_weight",))
+def score(documents: DataFrame, ratio: np.ndarray, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Add log_weight, the log of a text's importance; 0 for a text without words."""
+    source, kept = for_arrow(documents, text, ("log_weight",), keep_text)
     schema = source.drop("text").schema.add("log_weight", "double")
     ratio = ratio.astype(np.float32)
 
@@ -123,8 +123,8 @@ def kth_largest(rows: DataFrame, value: str, k: int, bins: int = 4096) -> float:
 
 
 def resample(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", miss: float = 0.005,
-             seed: int = 1) -> DataFrame:
-    """Replace the text by log_weight, sampled and k, the size of the sample.
+             seed: int = 1, keep_text: bool = False) -> DataFrame:
+    """Add log_weight, sampled and k, the size of the sample; the text goes unless `keep_text`.
 
     `labels` has `key` and a boolean `target`; up to LABELLED_DOCUMENTS of its rows, by hash, fit
     both models. k is the number of documents at least as important as all but a share `miss` of
@@ -138,10 +138,13 @@ def resample(documents: DataFrame, labels: DataFrame, text: str = "text", key: s
     marked = documents.join(F.broadcast(known), quoted(key) == F.col("__key"), "left").drop("__key")
     ratio = fit_models(marked.where("__target is not null"), "__target", text)
     scored = score(marked, ratio, text).drop("sampled", "k")
-    scored = stored(scored.withColumn("__draw", F.col("log_weight") + gumbel(seed, *(quoted(c) for c in scored.columns))))
+    draw = F.col("log_weight") + gumbel(seed, quoted(key))
+    scored = stored(scored.withColumn("__draw", draw))
     lowest = scored.where("__target").agg(F.percentile_approx("log_weight", F.lit(miss), F.lit(100_000))).first()[0]
     k = scored.where(F.col("log_weight") >= lowest).count() if lowest is not None else scored.count()
     cut = kth_largest(scored, "__draw", k) if k else 0.0
+    if keep_text:  # scoring again is cheaper than bringing the texts to the stored scores
+        scored = score(documents, ratio, text, keep_text).withColumn("__draw", draw)
     return scored.select("*", (F.col("__draw") >= cut).alias("sampled"), F.lit(k).cast("long").alias("k")).drop("__draw", "__target")
 
 

@@ -73,8 +73,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     return cells
 
 
-def calibrated_probabilities(items: DataFrame, dimensions: list[str], power: float = 0.9, seed: int = 1) -> DataFrame:
-    """Add `probability` and `sampled` to items that carry `tokens` and the dimensions.
+def calibrated_probabilities(items: DataFrame, dimensions: list[str], power: float = 0.9, seed: int = 1,
+                             tokens: str = "tokens") -> DataFrame:
+    """Add `probability` and `sampled` to items that carry their tokens and the dimensions.
 
     The cell with the largest weight is kept whole; the others are thinned in proportion. The
     draw depends on the row's other columns and the seed alone, so equal rows share it and a
@@ -83,7 +84,7 @@ def calibrated_probabilities(items: DataFrame, dimensions: list[str], power: flo
     """
     keys = [f"cell_{i}" for i in range(len(dimensions))]
     labelled = items.select("*", *(F.coalesce(quoted(d).cast("string"), F.lit(NONE)).alias(k) for d, k in zip(dimensions, keys)))
-    cells = stored(labelled.groupBy(*keys).agg(F.sum("tokens").cast("double").alias("tokens")))
+    cells = stored(labelled.groupBy(*keys).agg(F.sum(quoted(tokens)).cast("double").alias("tokens")))
     weighted = rake(cells.where("tokens > 0"), tempered_targets(cells, keys, power))
     bounds = weighted.agg(F.max("weight"), F.count("*")).first()
     rates = weighted.select(*keys, (F.col("weight") / F.lit(bounds[0] or 1.0)).alias("probability"))
