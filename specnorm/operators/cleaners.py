@@ -31,15 +31,19 @@ def _opts(opts: CleanOptions | None, **overrides) -> CleanOptions:
     return CleanOptions(**fields)
 
 
+# Estimated size up to which an input is dealt out evenly before it is cleaned.
+SPREAD_BYTES = 256 << 20
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input with fewer partitions than task slots over all slots.
+    """Spread a small input over all task slots.
 
-    Cleaning is CPU-bound per row, so a small file read as one or two splits
-    would leave most cores idle.  Large inputs already have many splits and
-    pass through untouched, so the attribute table is never shuffled at scale.
+    Cleaning is CPU-bound per row, so a small file that can't be split would leave
+    most cores idle.  Moving at most ``SPREAD_BYTES`` costs little at any cluster
+    size; a larger table is never shuffled.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if size <= SPREAD_BYTES else df
 
 
 def clean_attributes(attributes: DataFrame, units: DataFrame,

@@ -107,12 +107,11 @@ def prepare_attributes(df: DataFrame) -> DataFrame:
 
     Headers and labels are normalised, the guard prefix is removed from the
     attribute value, and the working schema is applied with all result
-    columns reset, so an earlier export can be cleaned again from scratch.
+    columns reset, so an earlier export can be cleaned again from scratch.  A
+    missing row id is hashed from the normalised columns.
     """
     df = normalize_headers(df)
     check_columns(df, REQUIRED_COLUMNS)
-    if "row_id" not in df.columns:
-        df = df.withColumn("row_id", stable_row_id(REQUIRED_COLUMNS))
     df = normalize_labels(df)
     df = strip_guard_prefix(df, ["attribute_value"])
     return conform_schema(df, reset=True)

@@ -7,6 +7,8 @@ computed from range-partitioned runs plus per-partition offsets.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -41,12 +43,13 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Rank 1..n over the whole table under ``order`` (a total order), without one task.
 
-    Rows are range-partitioned on the order, ranked inside each partition, and
-    shifted by the row counts of the partitions before them (a table with one
-    row per partition).
+    Rows are range-partitioned on the order, stored, ranked inside each
+    partition, and shifted by the row counts of the partitions before them (a
+    table with one row per partition).  Storing them once matters: range bounds
+    are sampled, so a second partitioning could cut elsewhere.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    parted = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    parted = cut_lineage(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     local = parted.withColumn("_lr", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     sizes = parted.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
@@ -65,12 +68,12 @@ def signed(magnitude: str, polarity: str) -> Column:
 def checkpoint_dir(spark) -> str:
     """The session's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    Raises when none is configured: lineage must be cut into storage that
-    every executor and a restarted driver can read, never a local folder.
+    Every executor and a restarted driver must be able to read it.  Only a
+    session that names none, as a local one does, gets a temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        path = tempfile.mkdtemp(prefix="run-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path

@@ -19,6 +19,7 @@ from ..operators.engine import CleanOptions, run_engine
 from ..sources import io
 from . import changes as CH
 from . import reports as R
+from .common import cut_lineage
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -46,6 +47,11 @@ def results(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.clean_attributes(attributes(spark, data_dir), units(spark, data_dir))
 
 
+def stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows, stored: for reports that read them more than once."""
+    return cut_lineage(results(spark, data_dir))
+
+
 # --- cleaning -----------------------------------------------------------------
 
 def clean_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +225,7 @@ def magnitude_quantiles_by_attribute(spark: SparkSession, data_dir: str) -> Data
 
 
 def magnitude_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.magnitude_outliers(results(spark, data_dir))
+    return R.magnitude_outliers(stored_results(spark, data_dir))
 
 
 def thread_size_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,7 +263,7 @@ def unit_dictionary_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_unit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.unknown_unit_report(results(spark, data_dir), units(spark, data_dir))
+    return R.unknown_unit_report(stored_results(spark, data_dir), units(spark, data_dir))
 
 
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,11 +271,11 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_missing_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.infer_missing_units(results(spark, data_dir))
+    return R.infer_missing_units(stored_results(spark, data_dir))
 
 
 def unit_spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.unit_spelling_suggestions(results(spark, data_dir), units(spark, data_dir))
+    return R.unit_spelling_suggestions(stored_results(spark, data_dir), units(spark, data_dir))
 
 
 def product_review_priority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +283,7 @@ def product_review_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.duplicate_product_groups(results(spark, data_dir))
+    return R.duplicate_product_groups(stored_results(spark, data_dir))
 
 
 def approx_distinct_values_per_attribute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -260,7 +260,8 @@ def _invalid_unit_rows(results: DataFrame, units: DataFrame) -> DataFrame:
     accepted = bounded_broadcast(resolve_unit_dictionary(units).select(F.col("spelling").alias("_acc")))
     rows = results.where(F.col("mod_reason") == INVALID_UNIT)
     rows = rows.join(accepted, rows["unit1"] == accepted["_acc"], "left")
-    written = F.when((F.col("step") == "range") & F.col("_acc").isNotNull(), F.col("unit2")) \
+    first_fine = F.col("unit1").isNull() | F.col("_acc").isNotNull()
+    written = F.when((F.col("step") == "range") & first_fine, F.col("unit2")) \
         .otherwise(F.col("unit1"))
     return rows.withColumn("written", written).drop("_acc")
 
@@ -397,11 +398,21 @@ def category_attribute_coverage(results: DataFrame) -> DataFrame:
 
 
 def approx_distinct_values_per_attribute(attributes: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Row count and HyperLogLog++ estimate of distinct raw values per attribute."""
-    return (attributes.where(F.col("attribute_value").isNotNull())
-            .groupBy(label("attribute_name").alias("attribute_name"))
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 F.approx_count_distinct("attribute_value", rsd).cast("double").alias("distinct_estimate")))
+    """Row count and estimate of distinct raw values per attribute, exact for small numbers.
+
+    A HyperLogLog++ sketch estimates every attribute; those with few values are then
+    counted exactly, which moves no more than those few values per task.
+    """
+    rows = attributes.where(F.col("attribute_value").isNotNull()).select(
+        label("attribute_name").alias("attribute_name"), "attribute_value")
+    estimates = rows.groupBy("attribute_name").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.approx_count_distinct("attribute_value", rsd).cast("double").alias("estimate"))
+    few = estimates.where(F.col("estimate") < 150).select(F.col("attribute_name").alias("few_name"))
+    exact = (rows.join(few, F.col("attribute_name").eqNullSafe(F.col("few_name")), "left_semi")
+             .groupBy(F.col("attribute_name").alias("exact_name")).agg(F.countDistinct("attribute_value").alias("exact")))
+    return estimates.join(exact, F.col("attribute_name").eqNullSafe(F.col("exact_name")), "left").select(
+        "attribute_name", "rows", F.coalesce(F.col("exact").cast("double"), "estimate").alias("distinct_estimate"))
 
 
 def sample_review_rows(results: DataFrame, k: int = 50, seed: int = 7) -> DataFrame:
@@ -432,7 +443,8 @@ def cleaning_stability_check(results: DataFrame, units: DataFrame,
     second = F.when((F.col("_status") == PASSED) | (F.col("_step") == "thread"), F.col("_display"))
     out = out.select("row_id", F.col("first_part").alias("part_index"), "first_display",
                      second.alias("second_display"), F.col("_status").alias("second_status"))
-    return out.where(~F.col("second_display").eqNullSafe(F.col("first_display"))
+    # Filtering the stored strings keeps the optimizer from rendering them again for the filter.
+    return cut_lineage(out).where(~F.col("second_display").eqNullSafe(F.col("first_display"))
                      | (F.col("second_status") != PASSED))
 
 

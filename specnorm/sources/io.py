@@ -7,13 +7,15 @@ values may span lines.  Parquet is read with the same declared schema.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.text import add_guard
-from ..operators.prepare import VALUE_COLUMNS, check_columns
-from ..schema import (ATTRIBUTE_FILE_SCHEMA, MOD, PASSED, REMAIN, RESULT_SCHEMA,
+from ..operators.prepare import VALUE_COLUMNS, check_columns, normalize_headers
+from ..schema import (ATTRIBUTE_FILE_SCHEMA, MOD, PASSED, REMAIN, REQUIRED_COLUMNS, RESULT_SCHEMA,
                       RESULT_TABLE_NAMES, UNIT_COLUMNS, UNIT_FILE_SCHEMA)
 
 CSV_OPTIONS = {
@@ -26,12 +28,40 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# An unquoted empty field is null and a quoted one is empty text.  Spark reads both as null
+# unless null has a spelling of its own, here a character that text doesn't hold.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\u0001"}
+
 FOLDER_COLUMN = "folder"
 
 
+def read_headed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as text columns named by each file's own header.
+
+    Files with the same header are read together; the others are matched by name.
+    """
+    files = [r.path for r in spark.read.format("binaryFile").load(path).select("path").distinct().collect()]
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for file in files:
+        header = tuple(spark.read.options(**CSV_READ_OPTIONS).csv(file).columns)
+        by_header.setdefault(header, []).append(file)
+    if not files:
+        raise FileNotFoundError(f"no CSV files in {path}")
+    parts = [normalize_headers(spark.read.options(**CSV_READ_OPTIONS).schema(
+        StructType([StructField(c, StringType()) for c in header])).csv(same)) for header, same in sorted(by_header.items())]
+    for part in parts:
+        check_columns(part, REQUIRED_COLUMNS)
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _by_header(df: DataFrame, schema: StructType) -> DataFrame:
+    """The schema's columns by name, in its order and types; optional ones may be absent."""
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema if f.name in df.columns])
+
+
 def _read(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
-        return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+        return _by_header(read_headed_csv(spark, path), schema)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unsupported format {fmt!r}")
@@ -39,14 +69,22 @@ def _read(spark: SparkSession, path: str, schema: StructType, fmt: str) -> DataF
 
 def read_attributes(spark: SparkSession, path: str, fmt: str = "parquet",
                     schema: StructType = ATTRIBUTE_FILE_SCHEMA) -> DataFrame:
-    """Load the attribute table with a declared schema (no inference), text kept as stored."""
+    """Load the attribute table with declared types (no inference), text kept as stored.
+
+    CSV columns are found by their headers, which may be spaced, in any case and order.
+    """
     return _read(spark, path, schema, fmt)
 
 
 def read_units(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Load the unit dictionary and fail, naming them, if required columns are missing."""
-    if fmt == "csv":
-        df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
+    """Load the unit dictionary and fail, naming them, if required columns are missing.
+
+    With ``fmt="table"``, ``path`` is the name of a SQL table or view.
+    """
+    if fmt == "table":
+        df = spark.table(path)
+    elif fmt == "csv":
+        df = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     else:
         df = spark.read.parquet(path)
     check_columns(df, UNIT_COLUMNS, "unit dictionary")
@@ -98,7 +136,8 @@ def read_export(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
     """Read an export back with the result schema, plus ``folder`` and ``step``."""
     fields = [f for f in RESULT_SCHEMA.fields if f.name != "step"]
     schema = StructType(fields + [StructField(FOLDER_COLUMN, StringType()), StructField("step", StringType())])
-    df = _read(spark, path, schema, fmt)
+    reader = spark.read.schema(schema)
+    df = reader.options(**CSV_READ_OPTIONS).csv(path) if fmt == "csv" else reader.parquet(path)
     return df.select(FOLDER_COLUMN, *RESULT_TABLE_NAMES)
 
 

@@ -7,17 +7,19 @@ micro-batch (``foreachBatch`` writes a folder named by the batch id, or a
 merge that is a no-op when repeated), so a batch replayed after a failure
 neither loses nor repeats rows.
 
-Redelivered changes are identical rows, including ``received_at``, so
-``dropDuplicatesWithinWatermark`` removes them with bounded state.
+Redelivered changes are dropped by ``change_id``, however late they come: the
+state keeps every id, since a watermark would also discard late first deliveries.
 """
 
 from __future__ import annotations
 
 import posixpath
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType)
 
 from ..operators.cleaners import step_metrics_from_counts, step_counts
@@ -46,10 +48,9 @@ def read_changes(spark: SparkSession, source: str, files_per_batch: int = 1) ->
             .parquet(source))
 
 
-def distinct_changes(stream: DataFrame, watermark_col: str = "received_at",
-                     delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered copies (same ``change_id``) with state bounded by a watermark."""
-    return stream.withWatermark(watermark_col, delay).dropDuplicatesWithinWatermark(["change_id"])
+def distinct_changes(stream: DataFrame) -> DataFrame:
+    """Drop redelivered copies (same ``change_id``); no change is lost, whatever its delay."""
+    return stream.dropDuplicates(["change_id"])
 
 
 def unit_lookup(units: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def stream_clean_changes(spark: SparkSession, source: str, units: DataFrame, che
     def sink(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, batch_id)
 
-    q = (distinct_changes(read_changes(spark, source, files_per_batch)).writeStream.foreachBatch(sink)
+    # A merge ignores changes that it holds already, so redeliveries need no state here.
+    q = (read_changes(spark, source, files_per_batch).writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
     cols = ["ext_pid", "attribute_key", "change_id"] + [
@@ -154,34 +156,50 @@ def invalid_unit_spelling() -> "F.Column":
             .when(F.col("_eerr2") == INVALID_UNIT, F.col("_eunit2")))
 
 
-def stream_unknown_units_hourly(spark: SparkSession, source: str, units: DataFrame,
-                                checkpoint: str, output: str, lateness: str = "6 hours") -> DataFrame:
+def in_time(batch: DataFrame, seen: datetime | None, lateness: str) -> DataFrame:
+    """Changes whose hour is still open when they are delivered.
+
+    The watermark of a delivery is the largest ``changed_at`` delivered before it,
+    in an earlier micro-batch (``seen``) or an earlier ``batch_hour`` of this one,
+    minus ``lateness``.  An hour that ends at or before it is closed.
+    """
+    before = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per delivery hour of the micro-batch.
+    hours = batch.groupBy("batch_hour").agg(F.max("changed_at").alias("_last")).select(
+        "batch_hour", F.greatest(F.max("_last").over(before), F.lit(seen).cast("timestamp")).alias("_seen"))
+    hour_end = F.date_trunc("hour", "changed_at") + F.expr("interval 1 hour")
+    open_hour = F.col("_seen").isNull() | (hour_end > F.col("_seen") - F.expr(f"interval {lateness}"))
+    return batch.join(F.broadcast(hours), "batch_hour").where(open_hour).drop("_seen")
+
+
+def stream_unknown_units_hourly(spark: SparkSession, source: str, units: DataFrame, checkpoint: str,
+                                output: str, lateness: str = "6 hours", files_per_batch: int = 1) -> DataFrame:
     """Hourly counts, by edit time, of unknown unit spellings, late edits cut by a watermark.
 
-    Windows are one hour on ``changed_at``; a micro-batch's watermark is the
-    largest ``changed_at`` seen before it minus ``lateness``.  The update-mode
-    output of each micro-batch is kept under its epoch, and the final table is
-    the latest count per window and spelling, open windows included.
+    The stream judges each delivery by what came before it and appends the changes
+    that are in time, with the time reached, under the micro-batch's number; a
+    repeated micro-batch replaces its own folder.  The changes kept are then cleaned
+    in one pass and counted per hour and spelling, open hours included.
     """
-    stream = (read_changes(spark, source).withWatermark("changed_at", lateness)
-              .dropDuplicatesWithinWatermark(["change_id"]))
-    internal = clean_changes(stream, unit_lookup(units), keep_internal=True)
-    rows = internal.where(F.col("_reason") == INVALID_UNIT).select(
-        "changed_at", invalid_unit_spelling().alias("written_unit"))
-    counts = rows.groupBy(F.window("changed_at", "1 hour"), "written_unit").agg(
-        F.count(F.lit(1)).alias("changes"))
+    accepted, reached = posixpath.join(output, "accepted"), posixpath.join(output, "reached")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.col("window.start").alias("window_start"), "written_unit", "changes") \
-            .write.mode("overwrite").parquet(posixpath.join(output, f"epoch={batch_id}"))
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(sink)
+        seen = None
+        if batch_id:
+            times = spark.read.schema("last timestamp, epoch long").parquet(reached)
+            seen = times.where(F.col("epoch") < batch_id).agg(F.max("last")).first()[0]
+        in_time(batch, seen, lateness).write.mode("overwrite").parquet(posixpath.join(accepted, f"epoch={batch_id}"))
+        batch.agg(F.max("changed_at").alias("last")).write.mode("overwrite").parquet(
+            posixpath.join(reached, f"epoch={batch_id}"))
+
+    q = (read_changes(spark, source, files_per_batch).writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    log = spark.read.schema("window_start timestamp, written_unit string, changes long, epoch long") \
-        .parquet(output)
-    return log.groupBy("window_start", "written_unit").agg(
-        F.max_by("changes", "epoch").alias("changes")).where(F.col("changes") > 0)
+    kept = spark.read.schema(CHANGE_SCHEMA).parquet(accepted).select(*CHANGE_SCHEMA.names).dropDuplicates(["change_id"])
+    internal = clean_changes(kept, unit_lookup(units), keep_internal=True)
+    return (internal.where(F.col("_reason") == INVALID_UNIT)
+            .groupBy(F.date_trunc("hour", "changed_at").alias("window_start"), invalid_unit_spelling().alias("written_unit"))
+            .agg(F.count(F.lit(1)).alias("changes")))
 
 
 __all__ = ["read_changes", "distinct_changes", "clean_changes", "stream_review_queue",
