@@ -20,7 +20,7 @@ still fuses them into one loop.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,13 +34,10 @@ _TWO_63 = 9.223372036854775807e18
 _TWO_57 = 1 << 57
 _TWO_56 = 1 << 56
 
-Stage = Sequence[tuple[str, Callable[[], Column]]]
-
-
-def staged(df: DataFrame, stages: Sequence[Stage]) -> DataFrame:
-    """Add columns stage by stage; a stage may use the columns of earlier ones."""
+def staged(df: DataFrame, stages: Sequence[dict[str, str]]) -> DataFrame:
+    """Add columns of SQL expressions stage by stage; a stage may use earlier ones."""
     for stage in stages:
-        df = df.withColumns({name: build() for name, build in stage})
+        df = df.withColumns({name: F.expr(sql) for name, sql in stage.items()})
     return df
 
 
@@ -73,30 +70,18 @@ def number_error(kind: Column, md: Column, sd: Column) -> Column:
             .when((kind == "simple") & (sd.try_cast("double") == 0), F.lit(SIMPLE_ZERO)))
 
 
-def _pow2(k: Column) -> Column:
-    """2**k as a long, for 0 <= k <= 62."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), k)
-
+def integer_text(i: str) -> str:
+    """SQL for the exact decimal text of a non-negative integer-valued double.
 
-def _big_integer_text(i: Column) -> Column:
-    """Exact text of an integer-valued double at or above 2**63.
-
-    The double is m * 2**k with m below 2**55, multiplied out in DECIMAL(38, 0),
-    exact below 1e38.  Larger values fall back to Java's shortest digits.
+    A double at or above 2**63 is m * 2**k with m below 2**55, multiplied out in
+    DECIMAL(38, 0), exact below 1e38.  Larger values fall back to Java's shortest
+    digits.
     """
-    k = F.greatest(F.floor(F.log2(i)).cast("int") - 53, F.lit(0))
-    m = (i / F.pow(F.lit(2.0), k)).cast("long")
-    lo = F.least(k, F.lit(62))
-    big = (m.cast("decimal(18,0)")
-           * _pow2(lo).cast("decimal(19,0)")
-           * _pow2(k - lo).cast("decimal(19,0)"))
-    return (F.when(i < 1e38, big.cast("decimal(38,0)").cast("string"))
-            .otherwise(F.call_function("format_number", i, F.lit("0"))))
-
-
-def integer_text(i: Column) -> Column:
-    """Exact decimal text of a non-negative integer-valued double."""
-    return F.when(i < _TWO_63, i.cast("long").cast("string")).otherwise(_big_integer_text(i))
+    k = f"greatest(int(floor(log2({i}))) - 53, 0)"
+    powers = " * ".join(f"cast(shiftleft(1L, {n}) AS decimal(19,0))" for n in (f"least({k}, 62)", f"{k} - least({k}, 62)"))
+    big = f"cast(bigint({i} / pow(2D, {k})) AS decimal(18,0)) * {powers}"
+    return (f"CASE WHEN {i} < {_TWO_63!r}D THEN string(bigint({i})) "
+            f"WHEN {i} < 1E38D THEN string(cast({big} AS decimal(38,0))) ELSE format_number({i}, '0') END")
 
 
 def with_round4_text(df: DataFrame, x: str, out: str) -> DataFrame:
@@ -106,30 +91,20 @@ def with_round4_text(df: DataFrame, x: str, out: str) -> DataFrame:
     1250.5, 40, 0.0312, 10000000.  The exact binary value decides ties, so
     0.12345 gives 0.1235 and 1/32 gives 0.0312.
     """
-    t = f"__r4_{out}_"
-    c = F.col
-    stages: list[Stage] = [
-        [(t + "w", lambda: c(x) - F.pmod(c(x), F.lit(1.0)))],
-        [(t + "fr", lambda: c(x) - c(t + "w"))],
-        [(t + "p", lambda: c(t + "fr") * 10000.0),
-         (t + "sp", lambda: c(t + "fr") * _SPLITTER)],
-        [(t + "hi", lambda: c(t + "sp") - (c(t + "sp") - c(t + "fr"))),
-         (t + "f", lambda: F.floor(c(t + "p")).cast("double"))],
-        [(t + "s", lambda: ((c(t + "p") - c(t + "f")) - 0.5)
-          + ((c(t + "hi") * 10000.0 - c(t + "p")) + (c(t + "fr") - c(t + "hi")) * 10000.0))],
-        [(t + "r", lambda: c(t + "f") + F.when(
-            (c(t + "s") > 0) | ((c(t + "s") == 0) & (F.pmod(c(t + "f"), F.lit(2.0)) == 1.0)),
-            1.0).otherwise(0.0))],
-        [(t + "w2", lambda: F.when(c(t + "r") >= 10000.0, c(t + "w") + 1.0).otherwise(c(t + "w"))),
-         (t + "r2", lambda: F.when(c(t + "r") >= 10000.0, 0).otherwise(c(t + "r").cast("int")))],
-        [(out, lambda: F.when(
-            c(x).isNotNull() & ~F.isnan(c(x)),
-            F.when(c(t + "r2") == 0, integer_text(c(t + "w2"))).otherwise(F.concat(
-                integer_text(c(t + "w2")), F.lit("."),
-                F.regexp_replace(F.lpad(c(t + "r2").cast("string"), 4, "0"), "0+$", "")))))],
-    ]
-    df = staged(df, stages)
-    return df.drop(*[n for stage in stages[:-1] for n, _ in stage])
+    w, fr, p, sp, hi, f, s, r, w2, r2 = names = [f"__r4_{out}_{n}" for n in ("w", "fr", "p", "sp", "hi", "f", "s", "r", "w2", "r2")]
+    df = staged(df, [
+        {w: f"{x} - pmod({x}, 1D)"},
+        {fr: f"{x} - {w}"},
+        {p: f"{fr} * 10000D", sp: f"{fr} * {_SPLITTER!r}D"},
+        {hi: f"{sp} - ({sp} - {fr})", f: f"double(floor({p}))"},
+        {s: f"(({p} - {f}) - 0.5D) + (({hi} * 10000D - {p}) + ({fr} - {hi}) * 10000D)"},
+        {r: f"{f} + CASE WHEN {s} > 0 OR ({s} = 0 AND pmod({f}, 2D) = 1D) THEN 1D ELSE 0D END"},
+        {w2: f"CASE WHEN {r} >= 10000D THEN {w} + 1D ELSE {w} END",
+         r2: f"CASE WHEN {r} >= 10000D THEN 0 ELSE int({r}) END"},
+        {out: f"CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) THEN CASE WHEN {r2} = 0 THEN {integer_text(w2)} "
+              f"ELSE concat({integer_text(w2)}, '.', regexp_replace(lpad(string({r2}), 4, '0'), '0+$', '')) END END"},
+    ])
+    return df.drop(*names)
 
 
 def _lcm_upto(n: int) -> int:
@@ -155,32 +130,20 @@ def with_fraction_text(df: DataFrame, x: str, out: str, max_denominator: int = 1
     lcm = _lcm_upto(max_denominator)
     if max_denominator < 1 or lcm * _TWO_57 >= 10 ** 38:
         raise ValueError("max_denominator must be at least 1 and small enough for exact decimal keys")
-    t = f"__fr_{out}_"
-    c = F.col
-    one57 = F.lit(_TWO_57).cast("long")
-    half57 = F.lit(_TWO_56).cast("long")
-    g = c(t + "g")
-
-    def candidate(d: int) -> Column:
-        n = F.shiftright(g * d + half57, 57)
-        e = F.abs(g * d - n * one57)
-        key = e.cast("decimal(18,0)") * F.lit(lcm // d).cast("decimal(20,0)")
-        return F.struct(key.alias("k"), F.lit(d).cast("long").alias("d"), n.alias("n"))
-
-    def best() -> Column:
-        cands = [candidate(d) for d in range(1, max_denominator + 1)]
-        return cands[0] if len(cands) == 1 else F.least(*cands)
-
-    stages: list[Stage] = [
-        [(t + "w", lambda: c(x) - F.pmod(c(x), F.lit(1.0)))],
-        [(t + "g", lambda: F.when(c(x) != c(t + "w"),
-                                  ((c(x) - c(t + "w")) * float(_TWO_57)).cast("long")))],
-        [(t + "b", lambda: F.when(g.isNotNull(), best()))],
-        [(out, lambda: F.when(c(x).isNull() | F.isnan(c(x)), F.lit(None).cast("string"))
-          .when(c(x) == c(t + "w"), integer_text(c(t + "w")))
-          .otherwise(F.concat((c(t + "w").cast("long") * c(t + "b")["d"] + c(t + "b")["n"])
-                              .cast("string"),
-                              F.lit("/"), c(t + "b")["d"].cast("string"))))],
-    ]
-    df = staged(df, stages)
-    return df.drop(*[n for stage in stages[:-1] for n, _ in stage])
+    w, g, b = (f"__fr_{out}_{n}" for n in "wgb")
+
+    def candidate(d: int) -> str:
+        n = f"shiftright({g} * {d} + {_TWO_56}L, 57)"
+        key = f"cast(abs({g} * {d} - {n} * {_TWO_57}L) AS decimal(18,0)) * cast({lcm // d} AS decimal(20,0))"
+        return f"named_struct('k', {key}, 'd', {d}L, 'n', {n})"
+
+    candidates = ", ".join(candidate(d) for d in range(1, max_denominator + 1))
+    best = f"least({candidates})" if max_denominator > 1 else candidates
+    df = staged(df, [
+        {w: f"{x} - pmod({x}, 1D)"},
+        {g: f"CASE WHEN {x} != {w} THEN bigint(({x} - {w}) * {float(_TWO_57)!r}D) END"},
+        {b: f"CASE WHEN {g} IS NOT NULL THEN {best} END"},
+        {out: f"CASE WHEN {x} IS NULL OR isnan({x}) THEN NULL WHEN {x} = {w} THEN {integer_text(w)} "
+              f"ELSE concat(string(bigint({w}) * {b}.d + {b}.n), '/', string({b}.d)) END"},
+    ])
+    return df.drop(w, g, b)
