@@ -33,3 +33,18 @@ def cleanup_job(spark: SparkSession, attributes_path: str, units_path: str, outp
     step_metrics(written).write.mode("overwrite" if overwrite else "errorifexists").parquet(
         posixpath.join(output_path, "step_metrics"))
     return written
+
+
+def spreadsheet_cleanup_job(spark: SparkSession, exports: str, units_table: str, output: str,
+                            overwrite: bool = False) -> DataFrame:
+    """Clean headed CSV exports with the dictionary of a SQL table and store the results.
+
+    Columns are found by each file's own header.  An existing ``output`` is an error
+    unless ``overwrite`` is set.  Returns the stored results, read back.
+    """
+    if not overwrite and io.path_exists(spark, output):
+        raise FileExistsError(f"output already exists: {output}")
+    attributes = io.read_attributes(spark, exports, "csv")
+    results = clean_attributes(attributes, io.read_units(spark, units_table, "table"))
+    results.write.mode("overwrite" if overwrite else "errorifexists").parquet(output)
+    return spark.read.schema(results.schema).parquet(output)

@@ -17,6 +17,7 @@ from ..operators import prepare as P
 from ..operators import units as U
 from ..operators.engine import CleanOptions, run_engine
 from ..sources import io
+from . import catalog
 from . import changes as CH
 from . import reports as R
 from .common import cut_lineage
@@ -318,3 +319,12 @@ def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.apply_attribute_changes(attributes(spark, data_dir), change_feed(spark, data_dir))
+
+
+def missing_attributes_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.missing_attributes_by_product(results(spark, data_dir))
+
+
+def unit_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    dimensions = spark.read.parquet(table_path(data_dir, "unit_dimensions"))
+    return catalog.unit_conversion_report(results(spark, data_dir), dimensions)
