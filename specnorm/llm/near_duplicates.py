@@ -3,8 +3,9 @@
 Documents with equal shingle sets are one class, and a class is joined once. Every tree starts
 by dealing classes into nodes by one of their minwise tokens. Nodes too large to compare branch
 again: on several tokens at once, along as many paths as keep a similar pair together about as
-often as not branching would. Small nodes are compared exhaustively on the full sets. One tree
-misses some pairs; many independent trees leave next to none.
+often as not branching would. Small nodes are compared exhaustively, first by their minwise tokens,
+then, where those leave a chance, by their full sets. One tree misses some pairs; many independent
+trees leave next to none.
 """
 
 from __future__ import annotations
@@ -22,8 +23,11 @@ from specnorm.llm.frames import quoted, stored
 TOKENS = 48
 TREES = 12
 #: Largest node that is compared exhaustively, and how often larger ones branch.
-LEAF = 128
+LEAF = 1024
 LEVELS = 4
+#: Share of equal minwise tokens below which full sets aren't compared: about five standard
+#: errors under the similarity sought.
+LEAST_SHARE = 0.6
 #: Bits of a shingle's hash; the other bits of a word number the texts of a slice.
 HASH_BITS = np.uint64(48)
 
@@ -77,14 +81,14 @@ def sketches(documents: DataFrame) -> DataFrame:
 
 def small_nodes(classes: DataFrame, similarity: float) -> DataFrame:
     """Nodes of all trees as rows of (node, id), none with more than LEAF classes."""
-    rows = classes.select("id", "tokens", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
-        "id", "tokens", F.xxhash64("tree", "token").alias("node"))
+    rows = classes.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token")).select(
+        "id", F.xxhash64("tree", "token").alias("node"))
     leaves = []
     for level in range(LEVELS + 1):
         sizes = rows.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
         rows = stored(rows.join(sizes, "node"))
         leaves.append(rows.where(F.col("n") <= LEAF).select("node", "id"))
-        rows = rows.where(F.col("n") > LEAF)
+        rows = rows.where(F.col("n") > LEAF).join(classes.select("id", "tokens"), "id")
         if level == LEVELS or rows.isEmpty():
             break
         # Each further token about halves a node of loosely similar texts.
@@ -93,7 +97,7 @@ def small_nodes(classes: DataFrame, similarity: float) -> DataFrame:
         branched = rows.select("id", "tokens", "node", depth.alias("depth"), F.explode(F.sequence(F.lit(1), paths)).alias("path"))
         chosen = F.transform(F.sequence(F.lit(1), "depth"), lambda k: F.element_at(
             F.col("tokens"), F.pmod(F.xxhash64("node", "path", k), F.lit(TOKENS)).cast("int") + 1))
-        rows = branched.select("id", "tokens", F.xxhash64("node", "path", chosen).alias("node"))
+        rows = branched.select("id", F.xxhash64("node", "path", chosen).alias("node"))
     # What many tokens can't part is compared block by block, each block with each.
     blocks = F.ceil(2 * F.col("n") / LEAF).cast("int")
     own = F.pmod(F.xxhash64("id"), F.col("blocks"))
@@ -105,6 +109,35 @@ def small_nodes(classes: DataFrame, similarity: float) -> DataFrame:
     return every
 
 
+def _smallest_reached(linked: np.ndarray) -> np.ndarray:
+    """For each member of a small graph, the first member that its links lead to."""
+    root = np.arange(len(linked))
+    while True:
+        nearer = np.minimum(root, np.where(linked, root[None, :], len(linked)).min(axis=1))
+        if (nearer == root).all():
+            return root
+        root = nearer[nearer]
+
+
+def likely_groups(node: pa.Table) -> pa.Table:
+    """Members of a node that share enough minwise tokens with another, by groups of such."""
+    tokens = node["tokens"].combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+    ids = node["id"].to_numpy()
+    same = np.zeros((len(ids), len(ids)), np.int16)
+    for column in tokens.T:
+        same += column[:, None] == column[None, :]
+    root = _smallest_reached(same >= LEAST_SHARE * TOKENS)
+    kept = np.flatnonzero(np.bincount(root, minlength=len(ids))[root] > 1)
+    label = textbytes.mix(node["node"].to_numpy()[kept].view(np.uint64) + ids[root[kept]].view(np.uint64) * textbytes.BASE)
+    return pa.table({"node": label.view(np.int64), "id": ids[kept]})
+
+
+def once_each(nodes: DataFrame) -> DataFrame:
+    """One of all nodes with the same members; trees often find the same group."""
+    groups = nodes.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")).where("n > 1")
+    return nodes.join(groups.groupBy("n", "members").agg(F.min("node").alias("node")).select("node"), "node")
+
+
 def compare_node(similarity: float):
     """Links of a node's documents whose full sets are similar, as a star for each component."""
     percent = round(100 * similarity)
@@ -130,13 +163,7 @@ def compare_node(similarity: float):
             held[owner[order[part]], column[part] - low] = 1
             common += held @ held.T
         linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-        root = np.arange(len(ids))
-        while True:  # the smallest member reachable, one step further each time
-            nearer = np.where(linked, root[None, :], len(ids)).min(axis=1)
-            nearer = np.minimum(nearer, root)
-            if (nearer == root).all():
-                break
-            root = nearer[nearer]
+        root = _smallest_reached(linked)
         tied = np.flatnonzero(root != np.arange(len(ids)))
         return pa.table({"a": ids[tied], "b": ids[root[tied]]})
 
@@ -157,10 +184,9 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
     classes = stored(sketched.where("n_shingles > 0 and id is not null").groupBy("set_id").agg(
         F.min("id").alias("id"), F.first("tokens").alias("tokens")))
     nodes = stored(small_nodes(classes, similarity).distinct())
-    # Trees often find the same group: it is compared once.
-    groups = nodes.groupBy("node").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("members")).where("n > 1")
-    once = groups.groupBy("n", "members").agg(F.min("node").alias("node")).select("node")
-    wanted = nodes.join(once, "node").groupBy("id").agg(F.collect_list("node").alias("nodes"))
+    tokens = once_each(nodes).join(classes.select("id", "tokens"), "id")
+    likely = stored(tokens.groupBy("node").applyInArrow(likely_groups, "node long, id long"))
+    wanted = once_each(likely).groupBy("id").agg(F.collect_list("node").alias("nodes"))
     placed = texts.join(wanted.hint("shuffle_hash"), "id").select(F.explode("nodes").alias("node"), "id", "text")
     links = stored(placed.groupBy("node").applyInArrow(compare_node(similarity), "a long, b long"))
     roots = connected_components(links).withColumnRenamed("node", "id")
