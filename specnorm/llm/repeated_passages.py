@@ -92,6 +92,8 @@ def equal_strings(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         words[: len(data) - k] |= data[k:].astype(np.uint64) << np.uint64(56 - 8 * k)
     order, group = first, np.zeros(len(starts), np.int64)
     for depth in range(0, SHALLOW, 8):
+        if not len(order):
+            break
         key = words[starts[order] + depth]
         by = np.lexsort((key, group))
         order, key, group = order[by], key[by], group[by]

@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+
 from specnorm.llm import repeated_passages
 from specnorm.llm.repeated_passages import remove_repeats, trie_groups
 
@@ -46,6 +48,12 @@ def test_trie_orders_and_groups():
     assert [strings[g[0]] for g in groups] == sorted(set(strings)) and sorted(sum(groups, [])) == list(range(100))
 
 
+def test_strings_that_differ_early():
+    data = np.frombuffer(b"a" * 100 + b"b" * 100 + b"a" * 100 + bytes(8), np.uint8)
+    assert repeated_passages.equal_strings(data, np.array([0, 100])).tolist() == [0, 1]
+    assert repeated_passages.equal_strings(data, np.array([0, 100, 200])).tolist() == [0, 1, 0]
+
+
 def test_odd_rows(spark):
     frame = spark.createDataFrame([(1, "x" * 120, "k"), (None, "x" * 120, None), (2, None, "k")], "doc_id long, text string, id string")
     assert found(frame)[None] == (120, b"x" * 120, 0) and found(frame)[1][1] == b"x" * 0 + b"x" * (120 - 119)
