@@ -23,7 +23,7 @@ from specnorm.llm.frames import quoted, stored
 TOKENS = 48
 TREES = 12
 #: Largest node that is compared exhaustively, and how often larger ones branch.
-LEAF = 1024
+LEAF = 2048
 LEVELS = 4
 #: Share of equal minwise tokens below which full sets aren't compared: about five standard
 #: errors under the similarity sought.
@@ -93,7 +93,7 @@ def small_nodes(classes: DataFrame, similarity: float) -> DataFrame:
             break
         # Each further token about halves a node of loosely similar texts.
         depth = F.ceil(F.log2(F.col("n") / LEAF)).cast("int") + 1
-        paths = F.ceil(F.pow(F.lit(1 / similarity), depth)).cast("int") + 1
+        paths = F.ceil(F.pow(F.lit(1 / similarity), depth)).cast("int")
         branched = rows.select("id", "tokens", "node", depth.alias("depth"), F.explode(F.sequence(F.lit(1), paths)).alias("path"))
         chosen = F.transform(F.sequence(F.lit(1), "depth"), lambda k: F.element_at(
             F.col("tokens"), F.pmod(F.xxhash64("node", "path", k), F.lit(TOKENS)).cast("int") + 1))
