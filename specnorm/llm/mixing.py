@@ -4,6 +4,10 @@ Documents are tallied into cells, one for each combination of source, language a
 weights are then raked: scaled to the target shares of one dimension after another until all
 hold together. A document is drawn with a probability in proportion to its cell's weight, so the
 expected tokens of the sample have the target shares in every dimension.
+
+Weights grow with rarity, and the largest one sets the rate for all. So that a handful of documents
+can't thin out the whole corpus, rare values share one value, and the rate follows the mean of the
+largest weights, taken over a fixed share of all tokens.
 """
 
 from __future__ import annotations
@@ -15,8 +19,13 @@ from specnorm.llm.frames import quoted, stored
 
 #: Cells that may be sent to every task; more are joined by shuffling.
 BROADCAST_CELLS = 50_000
-#: The value of a dimension where a row has none.
+#: The value of a dimension where a row has none, and the one that rare values share.
 NONE = "(none)"
+OTHERS = "(others)"
+#: Least share of all tokens of a value that is weighted by itself.
+LEAST_SHARE = 0.01
+#: Share of all tokens whose mean weight, over the largest weights, gives a probability of 1.
+TOP_SHARE = 0.01
 
 #: Topics by what a text mentions, first match first.
 TOPICS = {
@@ -35,6 +44,19 @@ def topic(text: str = "text") -> Column:
     return found
 
 
+def common_values(cells: DataFrame, name: str) -> list[str]:
+    """The values of a dimension to weight by themselves; all others are to share one.
+
+    These are the values with at least LEAST_SHARE of all tokens. Where the others have less than
+    that together, the smallest of these joins them.
+    """
+    total = cells.agg(F.sum("tokens")).first()[0] or 0.0
+    sums = cells.groupBy(name).agg(F.sum("tokens").alias("n")).where((F.col("n") > 0) & (F.col("n") >= LEAST_SHARE * total))
+    found = sorted((r.n, r[name]) for r in sums.collect())
+    rest = cells.where(~F.col(name).isin([v for _, v in found])).agg(F.sum("tokens")).first()[0] or 0.0
+    return [v for _, v in found[0 < rest < LEAST_SHARE * total:]]
+
+
 def tempered_targets(cells: DataFrame, dimensions: list[str], power: float) -> dict[str, DataFrame]:
     """For each dimension its observed token shares to the given power, scaled to add up to 1.
 
@@ -77,18 +99,25 @@ def calibrated_probabilities(items: DataFrame, dimensions: list[str], power: flo
                              tokens: str = "tokens") -> DataFrame:
     """Add `probability` and `sampled` to items that carry their tokens and the dimensions.
 
-    The cell with the largest weight is kept whole; the others are thinned in proportion. The
+    The cells with the largest weights are kept whole; the others are thinned in proportion. The
     draw depends on the row's other columns and the seed alone, so equal rows share it and a
-    repeated run gives the same sample. Nulls in a dimension are a value of their own; items
-    without tokens follow their cell; a cell without any tokens is kept whole.
+    repeated run gives the same sample. Nulls in a dimension are a value of their own; values with
+    few tokens are weighted as one; items without tokens follow their cell; a cell without any
+    tokens is kept whole.
     """
     keys = [f"cell_{i}" for i in range(len(dimensions))]
     labelled = items.select("*", *(F.coalesce(quoted(d).cast("string"), F.lit(NONE)).alias(k) for d, k in zip(dimensions, keys)))
     cells = stored(labelled.groupBy(*keys).agg(F.sum(quoted(tokens)).cast("double").alias("tokens")))
-    weighted = rake(cells.where("tokens > 0"), tempered_targets(cells, keys, power))
-    bounds = weighted.agg(F.max("weight"), F.count("*")).first()
-    rates = weighted.select(*keys, (F.col("weight") / F.lit(bounds[0] or 1.0)).alias("probability"))
-    rows = labelled.join(F.broadcast(rates) if bounds[1] <= BROADCAST_CELLS else rates, keys, "left")
+    joined = {k: F.when(F.col(k).isin(common_values(cells, k)), F.col(k)).otherwise(OTHERS) for k in keys}
+    cells = stored(cells.withColumns(joined).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
+    weighted = rake(cells, tempered_targets(cells, keys, power))
+    total = weighted.agg(F.sum("tokens")).first()[0] or 1.0
+    parts = F.round(F.col("tokens") / total * 1e9).cast("long")
+    edge, n_cells = weighted.agg(F.percentile("weight", F.lit(1 - TOP_SHARE), parts), F.count("*")).first()
+    above = F.greatest(F.col("weight") - F.lit(edge), F.lit(0.0)) * F.col("tokens")
+    top = (edge or 1.0) + (weighted.agg(F.sum(above)).first()[0] or 0.0) / (TOP_SHARE * total)
+    rates = weighted.select(*keys, F.least(F.lit(1.0), F.col("weight") / top).alias("probability"))
+    rows = labelled.withColumns(joined).join(F.broadcast(rates) if n_cells <= BROADCAST_CELLS else rates, keys, "left")
     draw = F.pmod(F.xxhash64(F.lit(seed), *(quoted(c) for c in items.columns)), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (rows.withColumn("probability", F.coalesce("probability", F.lit(1.0)))
             .withColumn("sampled", draw < F.col("probability")).drop(*keys))

@@ -31,6 +31,20 @@ def test_sample_has_the_flatter_mix(spark):
     assert drawn.agg(F.max("probability")).first()[0] == 1.0 and drawn.count() == len(rows)
 
 
+def test_a_rare_document_leaves_the_rate(spark):
+    random.seed(4)
+    rows = [(i, random.choices(["big", "mid", "low"], [80, 15, 5])[0], random.choices("xyz", [90, 8, 2])[0], 100) for i in range(20_000)]
+    schema = "doc_id long, source string, lang string, tokens long"
+
+    def kept_share(more):
+        drawn = calibrated_probabilities(spark.createDataFrame(rows + more, schema), ["source", "lang"])
+        return drawn.agg(F.sum(F.col("probability") * F.col("tokens")) / F.sum("tokens")).first()[0]
+
+    alone = kept_share([])
+    for more in ([(-1, "new", "q", 100)], [(-1, None, None, 5), (-2, "new", "x", 100)]):
+        assert kept_share(more) == pytest.approx(alone, abs=0.01)
+
+
 def test_empty_and_wordless_tables(spark):
     frame = spark.createDataFrame([(1, "a", "x", 0), (1, "a", "x", 0), (2, None, None, 0)], "doc_id long, source string, lang string, tokens long")
     assert calibrated_probabilities(frame.limit(0), ["source", "lang"]).count() == 0
