@@ -24,8 +24,8 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates, and every document without an id."""
-    copies = near_duplicates.near_duplicate_components(docs).where("not kept").select("doc_id").distinct()
+    """Keep the first document of each group that is 80 % alike, and every document without an id."""
+    copies = near_duplicates.near_duplicate_components(docs, similarity=0.8).where("not kept").select("doc_id").distinct()
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*_columns(docs))
 
 

@@ -25,9 +25,6 @@ TREES = 12
 #: Largest node that is compared exhaustively, and how often larger ones branch.
 LEAF = 2048
 LEVELS = 4
-#: Share of equal minwise tokens below which full sets aren't compared: about five standard
-#: errors under the similarity sought.
-LEAST_SHARE = 0.6
 #: Bits of a shingle's hash; the other bits of a word number the texts of a slice.
 HASH_BITS = np.uint64(48)
 
@@ -119,17 +116,30 @@ def _smallest_reached(linked: np.ndarray) -> np.ndarray:
         root = nearer[nearer]
 
 
-def likely_groups(node: pa.Table) -> pa.Table:
+def least_share(similarity: float) -> float:
+    """Share of equal minwise tokens below which full sets aren't compared.
+
+    It lies five standard errors under the similarity sought.
+    """
+    return similarity - 5 * (similarity * (1 - similarity) / TOKENS) ** 0.5
+
+
+def likely_groups(similarity: float):
     """Members of a node that share enough minwise tokens with another, by groups of such."""
-    tokens = node["tokens"].combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
-    ids = node["id"].to_numpy()
-    same = np.zeros((len(ids), len(ids)), np.int16)
-    for column in tokens.T:
-        same += column[:, None] == column[None, :]
-    root = _smallest_reached(same >= LEAST_SHARE * TOKENS)
-    kept = np.flatnonzero(np.bincount(root, minlength=len(ids))[root] > 1)
-    label = textbytes.mix(node["node"].to_numpy()[kept].view(np.uint64) + ids[root[kept]].view(np.uint64) * textbytes.BASE)
-    return pa.table({"node": label.view(np.int64), "id": ids[kept]})
+    least = least_share(similarity) * TOKENS
+
+    def group(node: pa.Table) -> pa.Table:
+        tokens = node["tokens"].combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+        ids = node["id"].to_numpy()
+        same = np.zeros((len(ids), len(ids)), np.int16)
+        for column in tokens.T:
+            same += column[:, None] == column[None, :]
+        root = _smallest_reached(same >= least)
+        kept = np.flatnonzero(np.bincount(root, minlength=len(ids))[root] > 1)
+        label = textbytes.mix(node["node"].to_numpy()[kept].view(np.uint64) + ids[root[kept]].view(np.uint64) * textbytes.BASE)
+        return pa.table({"node": label.view(np.int64), "id": ids[kept]})
+
+    return group
 
 
 def once_each(nodes: DataFrame) -> DataFrame:
@@ -185,7 +195,7 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
         F.min("id").alias("id"), F.first("tokens").alias("tokens")))
     nodes = stored(small_nodes(classes, similarity).distinct())
     tokens = once_each(nodes).join(classes.select("id", "tokens"), "id")
-    likely = stored(tokens.groupBy("node").applyInArrow(likely_groups, "node long, id long"))
+    likely = stored(tokens.groupBy("node").applyInArrow(likely_groups(similarity), "node long, id long"))
     wanted = once_each(likely).groupBy("id").agg(F.collect_list("node").alias("nodes"))
     placed = texts.join(wanted.hint("shuffle_hash"), "id").select(F.explode("nodes").alias("node"), "id", "text")
     links = stored(placed.groupBy("node").applyInArrow(compare_node(similarity), "a long, b long"))

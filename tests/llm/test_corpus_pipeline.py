@@ -20,6 +20,16 @@ def test_stages_on_the_documents(spark):
     assert docs.join(dirty, "doc_id").isEmpty()
 
 
+def test_copies_that_are_four_fifths_alike_go(spark):
+    texts = []
+    for k in range(10):  # 50 shingles each, of which the copy has 45: a similarity of 0.82
+        words = [f"w{k}x{i}" for i in range(54)]
+        texts += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words[:25] + ["other"] + words[26:]))]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 20, 2))
+
+
 def test_stages_on_empty_and_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     schema = "doc_id long, text string, lang string, source string, n_chars long"

@@ -1,5 +1,6 @@
 """Near-duplicate components against all pairs compared in plain Python."""
 
+import math
 import os
 import random
 import re
@@ -57,6 +58,13 @@ def test_all_pairs_give_the_same_components(spark, monkeypatch):
         assert got == plain(texts)
 
 
+def test_few_similar_pairs_share_too_few_tokens():
+    n = near_duplicates.TOKENS
+    for similarity in (0.8, 0.85, 0.9):
+        least = math.ceil(near_duplicates.least_share(similarity) * n)
+        assert sum(math.comb(n, k) * similarity ** k * (1 - similarity) ** (n - k) for k in range(least)) < 2e-5
+
+
 def test_odd_rows(spark):
     frame = spark.createDataFrame([(5, "a b", "x"), (5, "a b", "x"), (None, "a b", None), (7, "A b", "y")], "doc_id long, text string, id string")
     assert sorted(tuple(r) for r in near_duplicate_components(frame).where("doc_id is not null").collect()) == [(5, 1, 5, True)] * 2 + [(7, 1, 5, False)]
