@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from specnorm.llm import textbytes
-from specnorm.llm.frames import for_arrow
+from specnorm.llm.frames import for_arrow, stored
 
 #: Words of a pattern.
 WINDOW = 13
@@ -127,6 +127,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     for k in range(passes):
         tables = build_patterns(benchmark.where(part == k).select(item_id, item_text).collect(), window)
         frame = frame.mapInArrow(_marker(*tables), frame.schema)
+        if k + 1 < passes:  # so that a task holds the table of one pass only
+            frame = stored(frame)
     return frame.drop("text").toDF(*kept, "n_words", "hit_runs", "items").withColumn("items", F.array_sort(F.array_distinct("items")))
 
 

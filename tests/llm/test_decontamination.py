@@ -45,7 +45,9 @@ def test_search_equals_a_plain_scan(spark, monkeypatch):
     bench = spark.createDataFrame(items, "item_id long, text string")
     for size in (1 << 20, 40):  # one pass, then several over parts of the benchmark
         monkeypatch.setattr(decontamination, "PASS_BYTES", max(size, 150))
-        rows = with_verdict(find_passages(frame, bench)).orderBy("doc_id").collect()
+        found = find_passages(frame, bench)
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+        rows = with_verdict(found).orderBy("doc_id").collect()
         assert [(r.n_words, r.n_hit, r["items"]) for r in rows] == plain(texts, items)
 
 
