@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from specnorm.llm import decontamination, importance_resampling, mixing, near_duplicates, sharding
 from specnorm.llm.frames import quoted, stored
@@ -44,11 +45,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add shard and slot: 24 shards of equal length. Rows that share an id go together."""
-    items = docs.select("doc_id", sharding.text_group().alias("group")).dropDuplicates(["doc_id"])
-    placed = sharding.assign_shards(items).select(F.col("doc_id").alias("__id"), "shard", "slot")
+    """Add shard and slot: 24 shards of equal length. Every row has a slot of its own, whatever its id."""
     kept = docs.drop("shard", "slot")
-    return kept.join(placed.hint("shuffle_hash"), F.col("doc_id").eqNullSafe(F.col("__id"))).drop("__id")
+    rows = kept.withColumn("__row", F.xxhash64(*_columns(kept)))
+    placed = sharding.assign_shards(rows.select("__row", sharding.text_group().alias("group")))
+    places = placed.groupBy("__row").agg(F.collect_list(F.struct("shard", "slot")).alias("__places"))
+    # Equal rows take the places of their common hash in turn.
+    turn = F.row_number().over(Window.partitionBy("__row").orderBy("__row"))
+    found = rows.withColumn("__turn", turn).join(places.hint("shuffle_hash"), "__row")
+    return found.withColumn("__place", F.get("__places", F.col("__turn") - 1)).select(*_columns(kept), "__place.shard", "__place.slot")
 
 
 STAGES = [

@@ -30,6 +30,18 @@ def test_copies_that_are_four_fifths_alike_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 20, 2))
 
 
+def test_rows_without_an_id_of_their_own_have_a_slot_each(spark):
+    rows = [(None, f"text {i}") for i in range(200)] + [(7, f"other {i}") for i in range(50)] + [(8, "same")] * 30 + [(None, None)] * 8
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    placed = corpus_pipeline.shard(spark, docs, "")
+    assert placed.drop("shard", "slot").exceptAll(docs).isEmpty()
+    sizes = [0] * 24
+    for r in placed.collect():
+        sizes[r.shard] += 1
+    assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 1
+    assert {(r.shard, r.slot) for r in placed.collect()} == {(s, i) for s in range(24) for i in range(sizes[s])}
+
+
 def test_stages_on_empty_and_odd_tables(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     schema = "doc_id long, text string, lang string, source string, n_chars long"
