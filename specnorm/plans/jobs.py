@@ -17,10 +17,11 @@ from ..operators import prepare as P
 from ..operators import units as U
 from ..operators.engine import CleanOptions, run_engine
 from ..sources import io
-from . import catalog
+from . import catalog, data_types, history, similarity
 from . import changes as CH
 from . import reports as R
 from .common import cut_lineage
+from .prior import compare_with_prior_results as compare_prior
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -328,3 +329,34 @@ def missing_attributes_by_product(spark: SparkSession, data_dir: str) -> DataFra
 def unit_conversion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = spark.read.parquet(table_path(data_dir, "unit_dimensions"))
     return catalog.unit_conversion_report(results(spark, data_dir), dimensions)
+
+
+# --- catalogue upkeep ---------------------------------------------------------------
+
+def attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.attribute_history(attributes(spark, data_dir), change_feed(spark, data_dir), units(spark, data_dir))
+
+
+def attribute_synonym_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.attribute_synonym_candidates(stored_results(spark, data_dir))
+
+
+def comparable_attribute_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    dimensions = spark.read.parquet(table_path(data_dir, "unit_dimensions"))
+    return catalog.comparable_attribute_values(stored_results(spark, data_dir), dimensions)
+
+
+def similar_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.similar_product_components(results(spark, data_dir))
+
+
+def near_duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.near_duplicate_values(results(spark, data_dir))
+
+
+def compare_with_prior_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return compare_prior(prior(spark, data_dir), units(spark, data_dir))
+
+
+def data_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return data_types.data_type_classifier(stored_results(spark, data_dir))
