@@ -71,10 +71,10 @@ def imperial_thread_pattern() -> str:
 def metric_thread_pattern() -> str:
     """``"m" QTY WS* ("x"|"×") WS* pitch [WS* ("mm"|'"')]``; 13 groups.
 
-    The pitch is ``[digits] ["." digits] ["/" digits]``, captured whole and in
-    its three parts (integer, fraction digits, denominator).
+    The pitch is the whole run of digits, dots and slashes.  It is captured whole and,
+    if it is a number, as numerator and denominator or as a decimal.
     """
-    pitch = "(?=[.0-9])(([0-9]*)(?:\\.([0-9]+))?(?:/([0-9]+))?)"
+    pitch = "((?:([0-9]+)/([0-9]+)|([0-9]*\\.?[0-9]+)|[0-9./]+)(?![0-9./]))"
     return f"(?i)^m{qty_pattern()}{WS}*[x×]{WS}*{pitch}{WS}*(?:\"|mm)?{WS}*\\z"
 
 

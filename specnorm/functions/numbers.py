@@ -70,18 +70,33 @@ def number_error(kind: Column, md: Column, sd: Column) -> Column:
             .when((kind == "simple") & (sd.try_cast("double") == 0), F.lit(SIMPLE_ZERO)))
 
 
+_LIMB = 10**15  # decimal digits of huge numbers are kept in limbs of 15
+
+
+def huge_integer_text(i: str, k: str) -> str:
+    """SQL for the exact decimal text of m * 2**k, for doubles beyond any DECIMAL.
+
+    m is cut into decimal limbs, lowest first, which are doubled k times.  Doubling carries
+    at most one from a limb to the next, and only from its upper half.
+    """
+    m = f"bigint({i} / pow(2D, {k}))"
+    limbs = f"transform(sequence(0, 20), n -> CASE n WHEN 0 THEN {m} % {_LIMB}L WHEN 1 THEN {m} DIV {_LIMB}L ELSE 0L END)"
+    doubled = f"transform(limbs, (x, n) -> x * 2 % {_LIMB}L + CASE WHEN n > 0 AND get(limbs, n - 1) >= {_LIMB // 2}L THEN 1L ELSE 0L END)"
+    return (f"ltrim('0', array_join(transform(reverse(aggregate(sequence(1, {k}), {limbs}, (limbs, turn) -> {doubled})), "
+            "x -> lpad(string(x), 15, '0')), ''))")
+
+
 def integer_text(i: str) -> str:
     """SQL for the exact decimal text of a non-negative integer-valued double.
 
     A double at or above 2**63 is m * 2**k with m below 2**55, multiplied out in
-    DECIMAL(38, 0), exact below 1e38.  Larger values fall back to Java's shortest
-    digits.
+    DECIMAL(38, 0), exact below 1e38, and digit by digit above.
     """
     k = f"greatest(int(floor(log2({i}))) - 53, 0)"
     powers = " * ".join(f"cast(shiftleft(1L, {n}) AS decimal(19,0))" for n in (f"least({k}, 62)", f"{k} - least({k}, 62)"))
     big = f"cast(bigint({i} / pow(2D, {k})) AS decimal(18,0)) * {powers}"
     return (f"CASE WHEN {i} < {_TWO_63!r}D THEN string(bigint({i})) "
-            f"WHEN {i} < 1E38D THEN string(cast({big} AS decimal(38,0))) ELSE format_number({i}, '0') END")
+            f"WHEN {i} < 1E38D THEN string(cast({big} AS decimal(38,0))) ELSE {huge_integer_text(i, k)} END")
 
 
 def with_round4_text(df: DataFrame, x: str, out: str) -> DataFrame:
@@ -91,7 +106,7 @@ def with_round4_text(df: DataFrame, x: str, out: str) -> DataFrame:
     1250.5, 40, 0.0312, 10000000.  The exact binary value decides ties, so
     0.12345 gives 0.1235 and 1/32 gives 0.0312.
     """
-    w, fr, p, sp, hi, f, s, r, w2, r2 = names = [f"__r4_{out}_{n}" for n in ("w", "fr", "p", "sp", "hi", "f", "s", "r", "w2", "r2")]
+    w, fr, p, sp, hi, f, s, r, w2, r2, i = names = [f"__r4_{out}_{n}" for n in ("w", "fr", "p", "sp", "hi", "f", "s", "r", "w2", "r2", "i")]
     df = staged(df, [
         {w: f"{x} - pmod({x}, 1D)"},
         {fr: f"{x} - {w}"},
@@ -101,8 +116,8 @@ def with_round4_text(df: DataFrame, x: str, out: str) -> DataFrame:
         {r: f"{f} + CASE WHEN {s} > 0 OR ({s} = 0 AND pmod({f}, 2D) = 1D) THEN 1D ELSE 0D END"},
         {w2: f"CASE WHEN {r} >= 10000D THEN {w} + 1D ELSE {w} END",
          r2: f"CASE WHEN {r} >= 10000D THEN 0 ELSE int({r}) END"},
-        {out: f"CASE WHEN {x} IS NOT NULL AND NOT isnan({x}) THEN CASE WHEN {r2} = 0 THEN {integer_text(w2)} "
-              f"ELSE concat({integer_text(w2)}, '.', regexp_replace(lpad(string({r2}), 4, '0'), '0+$', '')) END END"},
+        {i: f"CASE WHEN NOT isnan({x}) THEN {integer_text(w2)} END"},
+        {out: f"CASE WHEN {r2} = 0 THEN {i} ELSE concat({i}, '.', regexp_replace(lpad(string({r2}), 4, '0'), '0+$', '')) END"},
     ])
     return df.drop(*names)
 

@@ -167,19 +167,19 @@ def build_parts(gated: DataFrame) -> DataFrame:
                          "_imp": F.substring(F.col("_rec"), 1, 1) == "I"})
     tp, imp = F.col("_tp"), F.col("_imp")
     # Second thread part: digits after the hyphen, or the metric pitch
-    # (whole text, integer, fraction digits, denominator at q+1..q+4).
-    p_whole, p_int, p_frac, p_den = _g(q + 1), _g(q + 2), _g(q + 3), _g(q + 4)
+    # (whole text, numerator, denominator, decimal at q+1..q+4).
+    p_whole, p_num, p_den, p_dec = _g(q + 1), _g(q + 2), _g(q + 3), _g(q + 4)
     empty = F.lit("")
     second = {k: empty for k in ENDPOINT_FIELDS}
     second["number"] = p_whole
-    second["decimal"] = F.when(imp | (p_den == ""), p_whole).otherwise(empty)
-    second["simple_num"] = F.when(~imp & (p_den != ""), p_int).otherwise(empty)
+    second["decimal"] = F.when(imp, p_whole).otherwise(p_dec)
+    second["simple_num"] = F.when(~imp, p_num).otherwise(empty)
     second["simple_den"] = F.when(~imp, p_den).otherwise(empty)
     fields = {}
     for j, k in enumerate(ENDPOINT_FIELDS):
         fields[_ep(k, 1)] = F.when(tp, second[k]).otherwise(_g(F.col("_b1") + j))
         fields[_ep(k, 2)] = F.when(step == "range", _g(d + 2 + j))
-    fields["bad_number"] = tp & ~imp & (p_frac != "") & (p_den != "")
+    fields["bad_number"] = tp & ~imp & (p_num == "") & (p_dec == "")
     fields["child_attribute"] = F.when(step == "thread", F.when(pi == 0, F.lit(THREAD_DIA))
                                        .when(imp, F.lit(THREADS_PER_INCH))
                                        .otherwise(F.lit(THREAD_PITCH)))
