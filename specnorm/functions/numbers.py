@@ -73,30 +73,39 @@ def number_error(kind: Column, md: Column, sd: Column) -> Column:
 _LIMB = 10**15  # decimal digits of huge numbers are kept in limbs of 15
 
 
-def huge_integer_text(i: str, k: str) -> str:
-    """SQL for the exact decimal text of m * 2**k, for doubles beyond any DECIMAL.
+def plain_digits(text: Column) -> Column:
+    """Every digit of a number that ``integer_text`` left in exponent form; other text as it is.
 
-    m is cut into decimal limbs, lowest first, which are doubled k times.  Doubling carries
-    at most one from a limb to the next, and only from its upper half.
+    Such a double is m * 2**k.  m is cut into decimal limbs, lowest first, which are doubled k
+    times; doubling carries at most one from a limb to the next, and only from its upper half.
+    Lambdas end a stage of generated code, so this is applied where results are put together
+    rather than in the number stages.
     """
-    m = f"bigint({i} / pow(2D, {k}))"
-    limbs = f"transform(sequence(0, 20), n -> CASE n WHEN 0 THEN {m} % {_LIMB}L WHEN 1 THEN {m} DIV {_LIMB}L ELSE 0L END)"
-    doubled = f"transform(limbs, (x, n) -> x * 2 % {_LIMB}L + CASE WHEN n > 0 AND get(limbs, n - 1) >= {_LIMB // 2}L THEN 1L ELSE 0L END)"
-    return (f"ltrim('0', array_join(transform(reverse(aggregate(sequence(1, {k}), {limbs}, (limbs, turn) -> {doubled})), "
-            "x -> lpad(string(x), 15, '0')), ''))")
+    value = text.try_cast("double")
+    k = F.floor(F.log2(value)).cast("int") - 53
+    m = (value / F.pow(F.lit(2.0), k)).cast("long")
+    low = F.concat(F.array(m % _LIMB, F.floor(m / _LIMB)), F.array_repeat(F.lit(0).cast("long"), 19))
+
+    def doubled(limbs: Column) -> Column:
+        return F.transform(limbs, lambda x, n: x * 2 % _LIMB + F.when((n > 0) & (F.get(limbs, n - 1) >= _LIMB // 2), 1).otherwise(0))
+
+    limbs = F.aggregate(F.sequence(F.lit(1), k), low, lambda limbs, _: doubled(limbs))
+    digits = F.array_join(F.transform(F.reverse(limbs), lambda x: F.lpad(x.cast("string"), 15, "0")), "")
+    return F.when(text.contains("E"), F.ltrim(digits, F.lit("0"))).otherwise(text)
 
 
 def integer_text(i: str) -> str:
-    """SQL for the exact decimal text of a non-negative integer-valued double.
+    """SQL for the decimal text of a non-negative integer-valued double.
 
     A double at or above 2**63 is m * 2**k with m below 2**55, multiplied out in
-    DECIMAL(38, 0), exact below 1e38, and digit by digit above.
+    DECIMAL(38, 0), exact below 1e38.  Larger values stay in exponent form for
+    ``plain_digits``.
     """
     k = f"greatest(int(floor(log2({i}))) - 53, 0)"
     powers = " * ".join(f"cast(shiftleft(1L, {n}) AS decimal(19,0))" for n in (f"least({k}, 62)", f"{k} - least({k}, 62)"))
     big = f"cast(bigint({i} / pow(2D, {k})) AS decimal(18,0)) * {powers}"
     return (f"CASE WHEN {i} < {_TWO_63!r}D THEN string(bigint({i})) "
-            f"WHEN {i} < 1E38D THEN string(cast({big} AS decimal(38,0))) ELSE {huge_integer_text(i, k)} END")
+            f"WHEN {i} < 1E38D THEN string(cast({big} AS decimal(38,0))) ELSE string({i}) END")
 
 
 def with_round4_text(df: DataFrame, x: str, out: str) -> DataFrame:

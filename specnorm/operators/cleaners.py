@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import grammar as G
-from ..functions.numbers import with_fraction_text
+from ..functions.numbers import plain_digits, with_fraction_text
 from ..functions.text import strip
 from ..schema import MOD, NO_DISPLAY, NO_STEP, PASSED, STEPS, UNIT_MISMATCH
 from .engine import CleanOptions, apply_gates, build_parts, evaluate_endpoints, run_engine
@@ -205,7 +205,7 @@ def format_magnitudes(attributes: DataFrame) -> DataFrame:
     d = _parsed(attributes, "quantity").where(
         (F.col("_step") == "quantity") & F.col("_err1").isNull())
     return d.select("row_id", F.col("_val1").cast("double").alias("magnitude"),
-                    F.col("_val1").alias("text"))
+                    plain_digits(F.col("_val1")).alias("text"))
 
 
 def standardize_units(attributes: DataFrame, units: DataFrame) -> DataFrame:
@@ -257,9 +257,9 @@ def extract_ranges(attributes: DataFrame, units: DataFrame,
     """Both endpoints of ``A to B`` values, each cleaned as a quantity, before validation."""
     d = run_single_step(attributes, units, "range", opts, keep_internal=True)
     return d.select("row_id",
-                    F.col("_esign1").alias("polarity1"), F.col("_eval1").alias("value1"),
+                    F.col("_esign1").alias("polarity1"), plain_digits(F.col("_eval1")).alias("value1"),
                     F.col("_eunit1").alias("unit1"), F.col("_eerr1").alias("error1"),
-                    F.col("_esign2").alias("polarity2"), F.col("_eval2").alias("value2"),
+                    F.col("_esign2").alias("polarity2"), plain_digits(F.col("_eval2")).alias("value2"),
                     F.col("_eunit2").alias("unit2"), F.col("_eerr2").alias("error2"))
 
 
@@ -269,9 +269,9 @@ def validate_ranges(attributes: DataFrame, units: DataFrame,
     d = run_single_step(attributes, units, "range", opts, keep_internal=True)
     d = d.where(F.col("_rerr").isNull())
     bad = F.col("_reason") == UNIT_MISMATCH
-    return d.select("row_id", F.col("_p1").alias("polarity1"), F.col("_x1").alias("value1"),
+    return d.select("row_id", F.col("_p1").alias("polarity1"), plain_digits(F.col("_x1")).alias("value1"),
                     F.col("_u1").alias("unit1"), F.col("_p2").alias("polarity2"),
-                    F.col("_x2").alias("value2"), F.col("_u2").alias("unit2"),
+                    plain_digits(F.col("_x2")).alias("value2"), F.col("_u2").alias("unit2"),
                     F.when(bad, F.lit(MOD)).otherwise(F.lit(PASSED)).alias("status"),
                     F.when(bad, F.col("_reason")).alias("mod_reason"))
 
@@ -296,7 +296,7 @@ def render_fractions(attributes: DataFrame, units: DataFrame, max_denominator: i
     d = clean_quantities(attributes, units).where(
         (F.col("status") == PASSED) & F.col("magnitude1").isNotNull())
     d = with_fraction_text(d, "magnitude1", "fraction_text", max_denominator)
-    return d.select("row_id", "magnitude1", "fraction_text")
+    return d.select("row_id", "magnitude1", plain_digits(F.col("fraction_text")).alias("fraction_text"))
 
 
 def render_quantities(attributes: DataFrame, units: DataFrame,

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import grammar as G
-from ..functions.numbers import (NO_NUMBER, number_error, number_kind, raw_magnitude, staged,
+from ..functions.numbers import (NO_NUMBER, number_error, number_kind, plain_digits, raw_magnitude, staged,
                                  with_fraction_text, with_round4_text)
 from ..functions.text import max_segment_words, strip, title_case, title_case_list, word_count
 from ..schema import (INVALID_UNIT, MOD, NO_DISPLAY, NO_STEP, PASSED, REMAIN, RESULT_NAMES,
@@ -293,8 +293,8 @@ def render(df: DataFrame, opts: CleanOptions) -> DataFrame:
     df = df.withColumns({"_fm1": F.when(frac, F.col("_m1")), "_fm2": F.when(frac, F.col("_m2"))})
     df = with_fraction_text(df, "_fm1", "_ft1", opts.max_denominator)
     df = with_fraction_text(df, "_fm2", "_ft2", opts.max_denominator)
-    n1 = F.when(frac, F.col("_ft1")).otherwise(F.col("_x1"))
-    n2 = F.when(frac, F.col("_ft2")).otherwise(F.col("_x2"))
+    n1 = plain_digits(F.when(frac, F.col("_ft1")).otherwise(F.col("_x1")))
+    n2 = plain_digits(F.when(frac, F.col("_ft2")).otherwise(F.col("_x2")))
     left = _render_endpoint(F.col("_p1"), n1, F.col("_u1"), spaced)
     right = _render_endpoint(F.col("_p2"), n2, F.col("_u2"), spaced)
     if opts.unit_joiner:
@@ -349,10 +349,10 @@ def finish(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         "key_value": F.when(step.isin("thread", "dimension"), F.col("row_id")),
         "child_attribute": F.when(is_thread, F.col("child_attribute")),
         "polarity1": F.when(gauge, F.lit("#")).when(numeric, F.col("_p1")),
-        "value1": F.when(step == "text", F.lower(F.col("_v"))).when(numeric, F.col("_x1")),
+        "value1": F.when(step == "text", F.lower(F.col("_v"))).when(numeric, plain_digits(F.col("_x1"))),
         "unit1": F.when(numeric, F.col("_u1")),
         "polarity2": F.when(step == "range", F.col("_p2")),
-        "value2": F.when(step == "range", F.col("_x2")),
+        "value2": F.when(step == "range", plain_digits(F.col("_x2"))),
         "unit2": F.when(step == "range", F.col("_u2")),
         "display_value": F.when((F.col("_status") == PASSED) | is_thread, F.col("_display")),
         "mod_reason": F.col("_reason"),

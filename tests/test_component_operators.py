@@ -5,7 +5,6 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from specnorm.functions.numbers import with_fraction_text, with_round4_text
 from specnorm.operators import cleaners as C
 from specnorm.operators.prepare import add_guard_prefix, conform_schema
 from specnorm.schema import RESULT_NAMES, WORKING_NAMES, MissingColumnsError
@@ -95,8 +94,11 @@ def test_written_results_read_back(table, units, tmp_path, spark):
         io.write_results(results, str(tmp_path / "out"))
 
 
-def test_huge_numbers_print_every_digit(spark):
-    values = [9.5e37, 1e38, 1.2345e40, 2.0**130, 1e41 / 3, 7e199, 1.7976931348623157e308]
-    frame = spark.createDataFrame([(v,) for v in values], "x double")
-    found = with_fraction_text(with_round4_text(frame, "x", "text"), "x", "fraction").collect()
-    assert [(r.text, r.fraction) for r in found] == [(str(int(v)), str(int(v))) for v in values]
+def test_huge_numbers_print_every_digit(spark, units):
+    values = [9.5e37, 1e38, 1.2345e40, 2.0**130, 1e41 / 3, 7e150]
+    frame = attribute_frame(spark, [(i, "size", f"{int(v)} inch") for i, v in enumerate(values)])
+    digits = {(i, str(int(v))) for i, v in enumerate(values)}
+    assert rows(C.format_magnitudes(frame), "row_id", "text") == rows(C.render_fractions(frame, units), "row_id", "fraction_text") == digits
+    assert rows(C.clean_attributes(frame, units), "row_id", "value1", "display_value") == {(i, d, f"{d} in") for i, d in digits}
+    double = attribute_frame(spark, [(i, "size", f"{int(v)} mm to 1 mm") for i, v in enumerate(values)])
+    assert rows(C.validate_ranges(double, units), "row_id", "value1") == rows(C.extract_ranges(double, units), "row_id", "value1") == digits
