@@ -15,6 +15,20 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def numbered(rows: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The table with columns c0, c1, ..., and the new name of each old one.
+
+    Whatever an operator adds to such a table, it can't meet a column of the same name.
+    """
+    names = [f"c{i}" for i in range(len(rows.columns))]
+    return rows.toDF(*names), dict(zip(rows.columns, names))
+
+
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys that several rows have, as column `key`."""
+    return rows.groupBy(quoted(key).alias("key")).agg(F.count("*").alias("n")).where("n > 1 and key is not null").select("key")
+
+
 def for_arrow(rows: DataFrame, text: str, dropped: tuple[str, ...] = (), keep_text: bool = False) -> tuple[DataFrame, list[str]]:
     """Columns c0, c1, ... and last the text as `text`, with the original names of the numbered ones.
 

@@ -130,22 +130,27 @@ def resample(documents: DataFrame, labels: DataFrame, text: str = "text", key: s
     both models. k is the number of documents at least as important as all but a share `miss` of
     the labelled target texts. Rows tied with the k-th are all sampled. Without target labels
     every document is. Null and empty texts weigh 1, as do texts of unknown words only.
+
+    A row's draw depends on its key and text: rows without a key are drawn one by one, repeated
+    rows together. An empty table gives an empty result. Columns already named like a result
+    column are replaced.
     """
+    documents = documents.drop("log_weight", "sampled", "k").withColumn("__row", F.xxhash64(quoted(key), quoted(text)))
     known = labels.where("target is not null").groupBy(quoted(key).alias("__key")).agg(F.min("target").alias("__target"))
     n = known.count()
     if n > LABELLED_DOCUMENTS:
         known = known.where(F.pmod(F.xxhash64("__key"), F.lit(1_000_000)) < int(1e6 * 0.98 * LABELLED_DOCUMENTS / n))
     marked = documents.join(F.broadcast(known), quoted(key) == F.col("__key"), "left").drop("__key")
     ratio = fit_models(marked.where("__target is not null"), "__target", text)
-    scored = score(marked, ratio, text).drop("sampled", "k")
-    draw = F.col("log_weight") + gumbel(seed, quoted(key))
+    scored = score(marked, ratio, text)
+    draw = F.col("log_weight") + gumbel(seed, F.col("__row"))
     scored = stored(scored.withColumn("__draw", draw))
     lowest = scored.where("__target").agg(F.percentile_approx("log_weight", F.lit(miss), F.lit(100_000))).first()[0]
     k = scored.where(F.col("log_weight") >= lowest).count() if lowest is not None else scored.count()
     cut = kth_largest(scored, "__draw", k) if k else 0.0
     if keep_text:  # scoring again is cheaper than bringing the texts to the stored scores
         scored = score(documents, ratio, text, keep_text).withColumn("__draw", draw)
-    return scored.select("*", (F.col("__draw") >= cut).alias("sampled"), F.lit(k).cast("long").alias("k")).drop("__draw", "__target")
+    return scored.select("*", (F.col("__draw") >= cut).alias("sampled"), F.lit(k).cast("long").alias("k")).drop("__draw", "__target", "__row")
 
 
 def clean_labels(labels: DataFrame) -> DataFrame:

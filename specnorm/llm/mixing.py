@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specnorm.llm.frames import quoted, stored
+from specnorm.llm.frames import numbered, quoted, stored
 
 #: Cells that may be sent to every task; more are joined by shuffling.
 BROADCAST_CELLS = 50_000
@@ -103,11 +103,13 @@ def calibrated_probabilities(items: DataFrame, dimensions: list[str], power: flo
     draw depends on the row's other columns and the seed alone, so equal rows share it and a
     repeated run gives the same sample. Nulls in a dimension are a value of their own; values with
     few tokens are weighted as one; items without tokens follow their cell; a cell without any
-    tokens is kept whole.
+    tokens is kept whole. Columns already named like a result column are replaced.
     """
+    given = items.drop("probability", "sampled")
+    items, names = numbered(given)
     keys = [f"cell_{i}" for i in range(len(dimensions))]
-    labelled = items.select("*", *(F.coalesce(quoted(d).cast("string"), F.lit(NONE)).alias(k) for d, k in zip(dimensions, keys)))
-    cells = stored(labelled.groupBy(*keys).agg(F.sum(quoted(tokens)).cast("double").alias("tokens")))
+    labelled = items.select("*", *(F.coalesce(F.col(names[d]).cast("string"), F.lit(NONE)).alias(k) for d, k in zip(dimensions, keys)))
+    cells = stored(labelled.groupBy(*keys).agg(F.sum(names[tokens]).cast("double").alias("tokens")))
     joined = {k: F.when(F.col(k).isin(common_values(cells, k)), F.col(k)).otherwise(OTHERS) for k in keys}
     cells = stored(cells.withColumns(joined).groupBy(*keys).agg(F.sum("tokens").alias("tokens")).where("tokens > 0"))
     weighted = rake(cells, tempered_targets(cells, keys, power))
@@ -118,9 +120,10 @@ def calibrated_probabilities(items: DataFrame, dimensions: list[str], power: flo
     top = (edge or 1.0) + (weighted.agg(F.sum(above)).first()[0] or 0.0) / (TOP_SHARE * total)
     rates = weighted.select(*keys, F.least(F.lit(1.0), F.col("weight") / top).alias("probability"))
     rows = labelled.withColumns(joined).join(F.broadcast(rates) if n_cells <= BROADCAST_CELLS else rates, keys, "left")
-    draw = F.pmod(F.xxhash64(F.lit(seed), *(quoted(c) for c in items.columns)), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *items.columns), F.lit(1 << 52)) / F.lit(float(1 << 52))
     return (rows.withColumn("probability", F.coalesce("probability", F.lit(1.0)))
-            .withColumn("sampled", draw < F.col("probability")).drop(*keys))
+            .withColumn("sampled", draw < F.col("probability")).select(*items.columns, "probability", "sampled")
+            .toDF(*given.columns, "probability", "sampled"))
 
 
 def n_words(text: str = "text") -> Column:

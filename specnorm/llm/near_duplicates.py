@@ -185,9 +185,9 @@ def near_duplicate_components(documents: DataFrame, key: str = "doc_id", text: s
 
     Documents are linked if their sets of five-word shingles have at least this Jaccard
     similarity; component_id is the smallest key that links lead to, and kept marks its document.
-    Null and empty texts have no shingles and no links. Keys are whole numbers; rows that repeat a
-    key count as one document that is linked if any of its texts is. Null keys have a component
-    without an id. An empty table gives an empty result.
+    Null and empty texts have no shingles and no links. Keys are whole numbers and should be
+    unique: rows that repeat a key each get a verdict, but can't be told apart in the result. Null
+    keys have a component without an id. An empty table gives an empty result.
     """
     texts = documents.select(quoted(key).cast("long").alias("id"), quoted(text).alias("text"))
     sketched = stored(sketches(texts))

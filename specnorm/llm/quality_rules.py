@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from specnorm.llm import textbytes
@@ -25,13 +25,13 @@ NOT_NEWLINE = np.arange(256) != 10
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
-#: What the thresholds apply to, with the least spread that counts for each: how far a text may
-#: always stray from a group whose texts are all alike.
+#: What the thresholds apply to, and how far a text may always stray from the middle half of its
+#: group. This only counts where that half is nearly alike, as with symbols that most texts lack.
 RATES = {
     "word_length": ("word_chars / n_words", 0.5),
-    "symbol_rate": ("n_symbols / n_words", 0.05),
-    "dup_line_rate": ("n_dup_lines / n_lines", 0.15),
-    "repeat_rate": ("n_repeat_words / n_words", 0.15),
+    "symbol_rate": ("n_symbols / n_words", 0.15),
+    "dup_line_rate": ("n_dup_lines / n_lines", 0.45),
+    "repeat_rate": ("n_repeat_words / n_words", 0.45),
 }
 
 
@@ -79,7 +79,7 @@ def measure(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def thresholds(measured: DataFrame, language: str = "lang", source: str = "source", least_documents: int = 100,
-               fence: float = 3.0) -> DataFrame:
+               fence: float = 6.0) -> DataFrame:
     """Lowest and highest normal rate for each language and source, from quantile sketches.
 
     A rate is normal within `fence` spreads of the middle half of its group. A source with
@@ -95,7 +95,7 @@ def thresholds(measured: DataFrame, language: str = "lang", source: str = "sourc
     for name, (_, least) in RATES.items():
         sketch = F.when(F.col("n") >= least_documents, F.col(name)).otherwise(F.col(f"all_{name}"))
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
-        reach = fence * F.greatest(high - low, F.lit(least))
+        reach = F.greatest(fence * (high - low), F.lit(least))
         limits += [(low - reach).alias(f"low_{name}"), (high + reach).alias(f"high_{name}")]
     return both.select("language", "source", *limits)
 
@@ -107,18 +107,22 @@ def apply_rules(documents: DataFrame, text: str = "text", language: str = "lang"
     base_failed: fewer than `least_words` words, or more than half of them in repeated
     three-word windows. kept: not base_failed, and every rate within its group's thresholds.
     Null languages and sources form groups of their own; null and empty texts fail; repeated
-    rows each get their verdict; an empty table gives an empty result.
+    rows each get their verdict; an empty table gives an empty result; columns already named like
+    a result column are replaced.
     """
-    measured = stored(measure(documents, text).withColumn(
+    def measured_column(name: str) -> Column:
+        return F.col("d.`" + name.replace("`", "``") + "`")
+
+    measured = stored(measure(documents.drop("base_failed", "kept"), text).withColumn(
         "base_failed", (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     limits = thresholds(measured.where(~F.col("base_failed")), language, source)
-    rows = measured.alias("d").join(limits.alias("t"), quoted(language).eqNullSafe(F.col("t.language"))
-                                    & F.col("d.`" + source.replace("`", "``") + "`").eqNullSafe(F.col("t.source")), "left")
+    rows = measured.alias("d").join(limits.alias("t"), measured_column(language).eqNullSafe(F.col("t.language"))
+                                    & measured_column(source).eqNullSafe(F.col("t.source")), "left")
     normal = F.lit(True)
     for name, (rate, _) in RATES.items():
-        value = F.expr(f"try_divide({rate.replace(' / ', ', ')})")
+        value = F.try_divide(*(F.col(f"d.{part}") for part in rate.split(" / ")))
         normal &= F.coalesce(value.between(F.col(f"t.low_{name}"), F.col(f"t.high_{name}")), F.lit(True))
-    return rows.withColumn("kept", ~F.col("base_failed") & normal).select("d.*", "kept")
+    return rows.select("d.*", (~F.col("d.base_failed") & normal).alias("verdict")).toDF(*measured.columns, "kept")
 
 
 def document_quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:

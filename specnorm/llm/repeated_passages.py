@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from specnorm.llm import textbytes
-from specnorm.llm.frames import quoted, stored
+from specnorm.llm.frames import quoted, repeated_keys, stored
 
 LENGTH, PART = 100, 32
 #: Bytes sorted as machine words before tries take over.
@@ -194,11 +194,15 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     A byte goes if a string of 100 bytes covers it that also starts earlier: in a document with a
     smaller key, or further up in the same one. Keys are unique whole numbers. Null and empty texts
-    keep nothing and lose nothing; a row without a key stays as it is; rows that repeat a key lose
-    what any of them repeats; an empty table gives an empty result.
+    keep nothing and lose nothing; rows without a key, or with the key of another row, have no
+    place in that order and stay as they are; an empty table gives an empty result.
     """
     texts = documents.select(quoted(key).cast("long").alias("id"), quoted(text).alias("text"))
-    runs = texts.where("id is not null").mapInArrow(_runs, "id long, start long, n int, anchor long, run long")
+    placed = texts.where("id is not null")
+    repeated = stored(repeated_keys(texts, "id"))
+    if not repeated.isEmpty():
+        placed = placed.join(repeated, placed["id"] == repeated["key"], "left_anti")
+    runs = placed.mapInArrow(_runs, "id long, start long, n int, anchor long, run long")
     anchor, run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
     judged = runs.withColumn("place", F.row_number().over(run.orderBy("id", "start"))).withColumn(
         "crowd", F.sum((F.col("place") == 1).cast("long")).over(anchor)).where("place > 1 or crowd > 1")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from specnorm.llm.frames import quoted, stored
+from specnorm.llm.frames import numbered, quoted, stored
 
 
 class Rule(NamedTuple):
@@ -100,7 +100,8 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
     """Replace each version's text by its blob and the spans of every rule's current version.
 
     `findings` is an array of (rule, start, end) by start, then in the order of the rules. Every
-    path that holds a blob gets its findings. Null and empty texts have none.
+    path that holds a blob gets its findings. Null and empty texts have none, an empty table gives
+    an empty result, and columns already named blob or findings are replaced.
     """
     versions_now = F.create_map(*(F.lit(x) for r in rules for x in (r.kind, r.version)))
     place = F.create_map(*(F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)))
@@ -111,9 +112,10 @@ def findings_by_path(versions: DataFrame, ledger: DataFrame, text: str = "text",
              .agg(F.array_sort(F.flatten(F.collect_list(spans))).alias("spans")))
     listed = F.transform(F.coalesce("spans", F.array().cast(found.schema["spans"].dataType)),
                          lambda s: F.struct(s["rule"].alias("rule"), s["start"].alias("start"), s["end"].alias("end")))
-    kept = [quoted(c) for c in versions.columns if c not in (text, "blob", "findings")]
-    paths = versions.select(*kept, blob_id(text).alias("blob"))
-    return paths.join(found, F.col("blob") == F.col("found_blob"), "left").select(*kept, "blob", listed.alias("findings"))
+    kept = [c for c in versions.columns if c not in (text, "blob", "findings")]
+    paths, names = numbered(versions.select(*map(quoted, kept), blob_id(text).alias("blob")))
+    joined = paths.join(found, F.col(names["blob"]) == F.col("found_blob"), "left")
+    return joined.select(*paths.columns, listed.alias("findings")).toDF(*kept, "blob", "findings")
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:

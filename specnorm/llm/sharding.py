@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from specnorm.llm.frames import quoted, rank_within, stored
+from specnorm.llm.frames import numbered, quoted, rank_within, stored
 
 #: Share of a shard that linked documents may fill. Shares are drawn by hash, so the rest, filled
 #: by unlinked documents, takes up chance differences at the seams.
@@ -72,10 +72,11 @@ def assign_shards(items: DataFrame, shards: int = 24) -> DataFrame:
     links. Sizes of shards differ by one item at most. Repeated items are placed each; an empty
     table gives an empty result; columns already named shard or slot are replaced.
     """
-    items = items.drop("shard", "slot")
+    given = items.drop("shard", "slot")
+    items, names = numbered(given)
     total = items.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    marked = items.withColumn("item", F.xxhash64(*(quoted(c) for c in items.columns), F.lit(1)))
+    marked = items.withColumns({"group": F.col(names["group"]), "item": F.xxhash64(*items.columns, F.lit(1))})
     start = F.pmod("item", F.lit(shards))
     tallies = marked.where(F.col("group").isNotNull()).groupBy("group").agg(
         F.array(*(F.sum((start == s).cast("long")) for s in range(shards))).alias("parts"))
@@ -96,7 +97,7 @@ def assign_shards(items: DataFrame, shards: int = 24) -> DataFrame:
     shard = F.when(F.col("place") < edge, F.floor(F.col("place") / (small + 1))).otherwise(
         large + F.floor((F.col("place") - edge) / max(1, small))).cast("int")
     slot = F.col("place") - F.col("shard") * small - F.least("shard", F.lit(large))
-    return ranked.withColumn("shard", shard).withColumn("slot", slot).select(*(quoted(c) for c in items.columns), "shard", "slot")
+    return ranked.withColumn("shard", shard).withColumn("slot", slot).select(*items.columns, "shard", "slot").toDF(*given.columns, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
