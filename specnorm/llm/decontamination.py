@@ -25,7 +25,7 @@ from specnorm.llm.frames import for_arrow, stored
 #: Words of a pattern.
 WINDOW = 13
 #: Benchmark text searched for in one pass. A larger benchmark takes several passes.
-PASS_BYTES = 16 << 20
+PASS_BYTES = 3 << 20
 #: Words that one search lane covers.
 LANE = 128
 

@@ -48,6 +48,8 @@ def stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
+        if spark.sparkContext.master.split("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can read")
         shared = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(shared)
     path = f"{shared.rstrip('/')}/table-{uuid.uuid4().hex}"
