@@ -360,3 +360,12 @@ def compare_with_prior_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return data_types.data_type_classifier(stored_results(spark, data_dir))
+
+
+def attribute_kind_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    dimensions = spark.read.parquet(table_path(data_dir, "unit_dimensions"))
+    return catalog.attribute_kind_mismatches(stored_results(spark, data_dir), dimensions)
+
+
+def catalog_quality_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.catalog_quality_by_day(attributes(spark, data_dir), change_feed(spark, data_dir), units(spark, data_dir))
