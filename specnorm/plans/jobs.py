@@ -350,6 +350,10 @@ def similar_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_product_components(results(spark, data_dir))
 
 
+def suggest_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similarity.suggest_missing_values(stored_results(spark, data_dir))
+
+
 def near_duplicate_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.near_duplicate_values(results(spark, data_dir))
 
