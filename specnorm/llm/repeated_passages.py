@@ -27,6 +27,8 @@ LENGTH, PART = 100, 32
 SHALLOW = 32
 #: Differing runs of one anchor beyond which their strings are dealt out one by one.
 CROWDED = 2000
+#: Parts in which the copies of one run are told apart.
+PARTS = 64
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -203,10 +205,15 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     if not repeated.isEmpty():
         placed = placed.join(repeated, placed["id"] == repeated["key"], "left_anti")
     runs = placed.mapInArrow(_runs, "id long, start long, n int, anchor long, run long")
-    anchor, run = Window.partitionBy("anchor"), Window.partitionBy("anchor", "run")
-    judged = runs.withColumn("place", F.row_number().over(run.orderBy("id", "start"))).withColumn(
-        "crowd", F.sum((F.col("place") == 1).cast("long")).over(anchor)).where("place > 1 or crowd > 1")
-    judged = stored(judged.select("id", "start", "n", "anchor", "crowd", (F.col("place") > 1).alias("repeated")))
+    # Most copies of a very common run are told apart in parts. Only the first of each part meets the
+    # other runs of its anchor; the rest is known to repeat and goes anywhere.
+    place = F.xxhash64("id", "start")
+    part = Window.partitionBy("anchor", "run", F.pmod(place, F.lit(PARTS))).orderBy("id", "start")
+    dealt = runs.withColumn("away", F.when(F.row_number().over(part) > 1, place)).repartition("anchor", "away")
+    anchor, run = Window.partitionBy("anchor", "away"), Window.partitionBy("anchor", "away", "run")
+    judged = dealt.withColumn("again", F.col("away").isNotNull() | (F.row_number().over(run.orderBy("id", "start")) > 1)).withColumn(
+        "crowd", F.sum((~F.col("again")).cast("long")).over(anchor)).where("again or crowd > 1")
+    judged = stored(judged.select("id", "start", "n", "anchor", "crowd", F.col("again").alias("repeated")))
     open_runs = judged.where("not repeated").groupBy("id").agg(F.collect_list(F.struct("start", "n", "anchor", "crowd")).alias("runs"))
     stretches = texts.where("text is not null").join(open_runs.hint("shuffle_hash"), "id").mapInArrow(
         _stretches, "route long, id long, start long, n int, bytes binary")
