@@ -15,12 +15,15 @@ from ..functions import grammar as G
 from ..functions.numbers import with_fraction_text
 from ..functions.text import lower_strip, strip
 from ..operators.engine import CleanOptions, run_engine
-from ..operators.units import bounded_broadcast, resolve_unit_dictionary
+from ..operators.units import MAX_BROADCAST_ROWS, bounded_broadcast, resolve_unit_dictionary
 from ..schema import INVALID_UNIT, MOD, PASSED, REMAIN, STEPS
 from .common import cut_lineage, global_rank, label, signed, top_k_per_group
 
 NUMERIC_STEPS = ["quantity", "thread", "dimension", "range"]
 
+# Dictionary spellings that an unknown one is compared with at a time.
+SPELLING_BLOCK = 1000
+
 # Python's white-space set: the characters stripped from labels before they compare.
 _WHITESPACE = "".join(ch for ch in map(chr, range(0x110000)) if ch.isspace())
 
@@ -278,19 +281,21 @@ def unknown_unit_report(results: DataFrame, units: DataFrame) -> DataFrame:
 def unit_spelling_suggestions(results: DataFrame, units: DataFrame) -> DataFrame:
     """Nearest dictionary spelling (Levenshtein, lower-cased) for each unknown spelling.
 
-    The dictionary's accepted spellings are gathered into one array, attached
-    to every unknown spelling by a broadcast of that single row.
+    Every unknown spelling is compared with the whole dictionary, in blocks of bounded size.
+    The blocks are broadcast only if all of them together are small.
     """
     subjects = _invalid_unit_rows(results, units).select("written").distinct()
-    cands = resolve_unit_dictionary(units).agg(F.collect_list(F.struct(
-        F.col("spelling").alias("s"), F.col("canonical").alias("c"))).alias("cands"))
-    j = subjects.join(F.broadcast(cands), how="inner", on=F.lit(True))
+    most = 2 * units.count()  # a dictionary row gives at most two spellings
+    n_blocks = most // SPELLING_BLOCK + 1
+    blocks = resolve_unit_dictionary(units).groupBy(F.pmod(F.xxhash64("spelling"), F.lit(n_blocks)).alias("block")).agg(
+        F.collect_list(F.struct(F.col("spelling").alias("s"), F.col("canonical").alias("c"))).alias("cands"))
+    asked = subjects.select("written", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))).alias("block"))
     scored = F.transform("cands", lambda x: F.struct(
-        F.levenshtein(F.lower(F.col("written")), F.lower(x["s"])).alias("d"), x["s"].alias("s"),
-        x["c"].alias("c")))
-    best = F.array_min(scored)
-    return j.select("written", best["s"].alias("nearest"), best["c"].alias("canonical"),
-                    best["d"].cast("int").alias("distance"))
+        F.levenshtein(F.lower(F.col("written")), F.lower(x["s"])).alias("d"), x["s"].alias("s"), x["c"].alias("c")))
+    nearest = (asked.join(F.broadcast(blocks) if most <= MAX_BROADCAST_ROWS else blocks, "block")
+               .groupBy("written").agg(F.min(F.array_min(scored)).alias("best")))
+    return nearest.select("written", F.col("best.s").alias("nearest"), F.col("best.c").alias("canonical"),
+                          F.col("best.d").cast("int").alias("distance"))
 
 
 def input_quality_report(attributes: DataFrame) -> DataFrame:

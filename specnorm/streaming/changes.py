@@ -14,7 +14,6 @@ state keeps every id, since a watermark would also discard late first deliveries
 from __future__ import annotations
 
 import posixpath
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,50 +155,56 @@ def invalid_unit_spelling() -> "F.Column":
             .when(F.col("_eerr2") == INVALID_UNIT, F.col("_eunit2")))
 
 
-def in_time(batch: DataFrame, seen: datetime | None, lateness: str) -> DataFrame:
+def in_time(batch: DataFrame, earlier: DataFrame, lateness: str) -> DataFrame:
     """Changes whose hour is still open when they are delivered.
 
-    The watermark of a delivery is the largest ``changed_at`` delivered before it,
-    in an earlier micro-batch (``seen``) or an earlier ``batch_hour`` of this one,
-    minus ``lateness``.  An hour that ends at or before it is closed.
+    The watermark of a delivery is the largest ``changed_at`` of all earlier delivery hours, in
+    this micro-batch or in ``earlier`` ones (``batch_hour``, ``last``), minus ``lateness``.  An
+    hour that ends at or before it is closed.
     """
     before = Window.orderBy("batch_hour").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per delivery hour of the micro-batch.
-    hours = batch.groupBy("batch_hour").agg(F.max("changed_at").alias("_last")).select(
-        "batch_hour", F.greatest(F.max("_last").over(before), F.lit(seen).cast("timestamp")).alias("_seen"))
+    # One row per delivery hour.
+    hours = delivered(batch).union(earlier).groupBy("batch_hour").agg(F.max("last").alias("last")).select(
+        "batch_hour", F.max("last").over(before).alias("_seen"))
     hour_end = F.date_trunc("hour", "changed_at") + F.expr("interval 1 hour")
     open_hour = F.col("_seen").isNull() | (hour_end > F.col("_seen") - F.expr(f"interval {lateness}"))
     return batch.join(F.broadcast(hours), "batch_hour").where(open_hour).drop("_seen")
 
 
+def delivered(batch: DataFrame) -> DataFrame:
+    """The delivery hours of a batch, each with its largest ``changed_at`` as ``last``."""
+    return batch.groupBy("batch_hour").agg(F.max("changed_at").alias("last"))
+
+
 def stream_unknown_units_hourly(spark: SparkSession, source: str, units: DataFrame, checkpoint: str,
                                 output: str, lateness: str = "6 hours", files_per_batch: int = 1) -> DataFrame:
     """Hourly counts, by edit time, of unknown unit spellings, late edits cut by a watermark.
 
-    The stream judges each delivery by what came before it and appends the changes
-    that are in time, with the time reached, under the micro-batch's number; a
-    repeated micro-batch replaces its own folder.  The changes kept are then cleaned
-    in one pass and counted per hour and spelling, open hours included.
+    Each micro-batch judges its deliveries by what came before them, cleans the changes that are
+    in time, and stores only the unknown spellings found and the times reached, under its own
+    number; a repeated micro-batch replaces its own folders.  So a restarted job cleans new
+    changes only.  The result counts what was found, each change once, open hours included.
     """
-    accepted, reached = posixpath.join(output, "accepted"), posixpath.join(output, "reached")
+    found, reached = posixpath.join(output, "found"), posixpath.join(output, "reached")
+    lookup = unit_lookup(units)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        seen = None
+        earlier = delivered(batch).limit(0)
         if batch_id:
-            times = spark.read.schema("last timestamp, epoch long").parquet(reached)
-            seen = times.where(F.col("epoch") < batch_id).agg(F.max("last")).first()[0]
-        in_time(batch, seen, lateness).write.mode("overwrite").parquet(posixpath.join(accepted, f"epoch={batch_id}"))
-        batch.agg(F.max("changed_at").alias("last")).write.mode("overwrite").parquet(
-            posixpath.join(reached, f"epoch={batch_id}"))
+            earlier = spark.read.schema("batch_hour long, last timestamp, epoch long").parquet(reached).where(F.col("epoch") < batch_id).drop("epoch")
+        kept = in_time(batch, earlier, lateness).dropDuplicates(["change_id"])
+        unknown = clean_changes(kept, lookup, keep_internal=True).where(F.col("_reason") == INVALID_UNIT)
+        hour = F.date_trunc("hour", "changed_at").alias("window_start")
+        (unknown.groupBy("change_id", hour, invalid_unit_spelling().alias("written_unit")).agg(F.count(F.lit(1)).alias("changes"))
+         .write.mode("overwrite").parquet(posixpath.join(found, f"epoch={batch_id}")))
+        delivered(batch).write.mode("overwrite").parquet(posixpath.join(reached, f"epoch={batch_id}"))
 
     q = (read_changes(spark, source, files_per_batch).writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     _run(q)
-    kept = spark.read.schema(CHANGE_SCHEMA).parquet(accepted).select(*CHANGE_SCHEMA.names).dropDuplicates(["change_id"])
-    internal = clean_changes(kept, unit_lookup(units), keep_internal=True)
-    return (internal.where(F.col("_reason") == INVALID_UNIT)
-            .groupBy(F.date_trunc("hour", "changed_at").alias("window_start"), invalid_unit_spelling().alias("written_unit"))
-            .agg(F.count(F.lit(1)).alias("changes")))
+    rows = spark.read.schema("change_id long, window_start timestamp, written_unit string, changes long").parquet(found)
+    return (rows.dropDuplicates(["change_id", "written_unit"]).groupBy("window_start", "written_unit")
+            .agg(F.sum("changes").alias("changes")))
 
 
 __all__ = ["read_changes", "distinct_changes", "clean_changes", "stream_review_queue",

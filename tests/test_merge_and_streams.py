@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from specnorm.operators.cleaners import clean_attributes
 from specnorm.plans.changes import UpsertTable, apply_attribute_changes, run_incremental
+from specnorm.plans import reports
 from specnorm.plans.common import global_rank
-from specnorm.plans.reports import approx_distinct_values_per_attribute, unknown_unit_report
+from specnorm.plans.reports import approx_distinct_values_per_attribute, unit_spelling_suggestions, unknown_unit_report
 from specnorm.sources import io
 from specnorm.schema import MissingColumnsError
 from specnorm.streaming.changes import CHANGE_SCHEMA, stream_review_queue, stream_unknown_units_hourly
@@ -63,6 +64,24 @@ def test_unknown_units_by_hour_with_a_watermark(spark, units, tmp_path):
         assert {(r.window_start.hour, r.written_unit, r.changes) for r in result.collect()} == {(10, "foo", 2), (16, "foo", 2), (17, "foo", 1)}
 
 
+def test_unknown_units_of_a_split_delivery_and_a_restart(spark, units, tmp_path):
+    """The two files of one delivery hour don't close each other's hours; a second run adds new changes only."""
+    early, late = change(1, "p", "size", "5 foo", "upsert", at(20), 1), change(2, "p", "size", "6 foo", "upsert", at(3), 1)
+    write_files(spark, tmp_path / "in", [[early], [late]])
+
+    def counts():
+        result = stream_unknown_units_hourly(spark, str(tmp_path / "in"), units, str(tmp_path / "check"), str(tmp_path / "out"))
+        return {(r.window_start.hour, r.written_unit, r.changes) for r in result.collect()}
+
+    assert counts() == {(20, "foo", 1), (3, "foo", 1)}
+    found = tmp_path / "out" / "found"
+    before = {p: p.stat().st_mtime_ns for p in found.rglob("*.parquet")}
+    write_files(spark, tmp_path / "more", [[early, change(3, "p", "size", "7 bar", "upsert", at(20), 2), change(4, "p", "size", "8 bar", "upsert", at(4), 2)]])
+    os.rename(tmp_path / "more" / "0.parquet", tmp_path / "in" / "2.parquet")
+    assert counts() == {(20, "foo", 1), (3, "foo", 1), (20, "bar", 1)}
+    assert before.items() <= {p: p.stat().st_mtime_ns for p in found.rglob("*.parquet")}.items()
+
+
 def test_changes_delivered_late_are_reviewed_once(spark, units, tmp_path):
     late = change(3, "p", "size", "7 foo", "upsert", at(1), 2)
     write_files(spark, tmp_path / "in", [[change(1, "p", "size", "5 foo", "upsert", at(9), 9)], [change(2, "p", "size", "6 foo", "upsert", at(12), 12)], [late], [late]])
@@ -103,6 +122,14 @@ def test_unknown_unit_behind_a_range_and_exact_small_counts(spark, units):
     assert {r.distinct_estimate for r in approx_distinct_values_per_attribute(many).collect()} == {99.0}
 
 
+@pytest.mark.parametrize("block", [3, 1000])
+def test_nearest_dictionary_spelling(spark, units, monkeypatch, block):
+    monkeypatch.setattr(reports, "SPELLING_BLOCK", block)
+    rows = spark.createDataFrame([(i, "p", "x", "size", f"5 {unit}", "s", at(0)) for i, unit in enumerate(["MM", "inche", "vlts", "lbz", "MM"])], ROWS)
+    found = unit_spelling_suggestions(clean_attributes(rows, units), units).collect()
+    assert {tuple(r) for r in found} == {("MM", "mm", "mm", 0), ("inche", "inch", "in", 1), ("vlts", "volts", "V", 1), ("lbz", "lb", "lb", 1)} and len(found) == 4
+
+
 def test_ranks_have_no_gaps(spark):
     ranked = global_rank(spark.range(200_000).withColumn("n", F.xxhash64("id")), [F.col("n")])
     row = ranked.agg(F.min("rank"), F.max("rank"), F.countDistinct("rank")).first()
