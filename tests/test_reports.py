@@ -6,6 +6,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from specnorm.operators.prepare import prepare_attributes
 from specnorm.plans import jobs, ranges
@@ -151,6 +152,22 @@ def test_ranges_that_hold_a_value(spark, results, rows):
     same(ranges.find_products_in_range(results, frame), want)
 
 
+def test_pairs_of_one_popular_range_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "PIECE_ROWS", 50)
+    found = spark.range(1000).selectExpr("id row_id", "'p' ext_pid", "'size' attribute_name", "'mm' unit1", "'range' step", "'passed' status",
+                                         "0D magnitude1", "1023D magnitude2", "'+' polarity1", "'+' polarity2")
+    probes = spark.range(100).selectExpr("id probe_id", "cast(id as double) value", "'mm' unit")
+    for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        spark.conf.set(key, "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        shares = [r["count"] for r in ranges.find_products_in_range(found, probes).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled"):
+            spark.conf.unset(key)
+    assert sum(shares) == 100_000 and max(shares) < 60_000
+
+
 def test_cleanup_job_writes_every_row_once(spark, data_dir, rows, tmp_path):
     paths = [jobs.table_path(data_dir, t) for t in ("attribute_values", "unit_dictionary")]
     written = cleanup_job(spark, *paths, str(tmp_path / "out"))
