@@ -44,6 +44,20 @@ def test_merged_table_equals_cleaning_the_current_state(spark, units, tmp_path):
     assert not UpsertTable(spark, str(tmp_path), units).merge(changes, 3)
 
 
+def test_merging_a_batch_leaves_stored_rows_alone(spark, units, tmp_path):
+    rows = spark.createDataFrame([(i, f"p{i}", "bolts", "size", f"{i} mm", "s", at(0)) for i in range(1, 4)], ROWS)
+    table = UpsertTable(spark, str(tmp_path), units, fold_after=2)
+    table.start(rows)
+    stored = {p: p.stat().st_mtime_ns for p in (tmp_path / "results").rglob("*.parquet")}
+    batches = [[change(1, "p1", "size", "9 mm", "upsert", at(5), 1), change(2, "p2", "size", None, "delete", at(5), 1)],
+               [change(1, "p1", "size", "9 mm", "upsert", at(5), 2), change(3, "p2", "size", "8 mm", "upsert", at(4), 2)],
+               [change(4, "p2", "size", "7 mm", "upsert", at(3), 3), change(5, "p3", "size", "5 x 6 mm", "upsert", at(6), 3)]]
+    for hour, batch in enumerate(batches, 1):
+        assert table.merge(spark.createDataFrame(batch, CHANGE_SCHEMA), hour)
+    assert sorted((r.ext_pid, r.part_index, r.value1) for r in table.read().collect()) == [("p1", 0, "9"), ("p3", 0, "5"), ("p3", 1, "6")]
+    assert stored.items() <= {p: p.stat().st_mtime_ns for p in (tmp_path / "results").rglob("*.parquet")}.items()
+
+
 def write_files(spark, folder, batches):
     """One file for each batch, oldest first."""
     os.makedirs(folder)
