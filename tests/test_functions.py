@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from specnorm.functions.numbers import with_fraction_text, with_round4_text
-from specnorm.functions.text import title_case
+from specnorm.functions.text import remove_guard, strip, title_case
 from specnorm.operators.cleaners import clean_attributes
 from tests.conftest import attribute_frame
 
@@ -72,3 +73,23 @@ def test_cascade_plan_has_no_python_and_no_shuffle_of_the_table(spark, units):
     # The only exchanges belong to resolving the small dictionary and the spread
     # of a tiny input; hash partitioning of the attribute rows never appears.
     assert "hashpartitioning(row_id" not in plan
+
+
+def test_every_generated_method_of_cleaning_is_short_enough_to_compile(spark, units):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = clean_attributes(attribute_frame(spark, [(1, "Length", "5 mm")]), units)._jdf.queryExecution()
+        code = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_strips_white_space_and_guard_prefix(spark):
+    blanks = "".join(chr(i) for i in range(0x3100) if chr(i).isspace())
+    texts = [f"{blanks}a{blanks}b{blanks}", blanks, "", "a", "\u200bx\u180e", None, "rp_1", "Rp_rp_1", "rp-1", "rp", "RP_"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", strip(F.col("t")), remove_guard(F.col("t")))
+    want = [(i, t and t.strip(), t and re.sub(r"\A(?i:rp_)", "", t)) for i, t in enumerate(texts)]
+    assert sorted(tuple(r) for r in frame.collect()) == want
