@@ -93,3 +93,8 @@ def test_strips_white_space_and_guard_prefix(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", strip(F.col("t")), remove_guard(F.col("t")))
     want = [(i, t and t.strip(), t and re.sub(r"\A(?i:rp_)", "", t)) for i, t in enumerate(texts)]
     assert sorted(tuple(r) for r in frame.collect()) == want
+
+
+def test_cleaning_casts_no_empty_text_to_a_number(spark, units):
+    plan = clean_attributes(attribute_frame(spark, [(1, "Length", "5 mm")]), units)._jdf.queryExecution().analyzed().toString()
+    assert "try_cast(" in plan and not re.search(r"try_cast\(_q\d_", plan)
