@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from specnorm.functions.numbers import with_fraction_text, with_round4_text
 from specnorm.functions.text import remove_guard, strip, title_case
-from specnorm.operators.cleaners import clean_attributes
+from specnorm.operators.cleaners import clean_attributes, spread
 from tests.conftest import attribute_frame
 
 
@@ -98,3 +98,10 @@ def test_strips_white_space_and_guard_prefix(spark):
 def test_cleaning_casts_no_empty_text_to_a_number(spark, units):
     plan = clean_attributes(attribute_frame(spark, [(1, "Length", "5 mm")]), units)._jdf.queryExecution().analyzed().toString()
     assert "try_cast(" in plan and not re.search(r"try_cast\(_q\d_", plan)
+
+
+def test_a_middling_input_is_dealt_out_evenly(spark):
+    def plan(rows):
+        return spread(spark.range(rows))._jdf.queryExecution().optimizedPlan().toString()
+
+    assert "Repartition 95," in plan(100_000_000) and "Repartition" not in plan(1_000_000_000)
