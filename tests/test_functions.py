@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from specnorm.functions.numbers import with_fraction_text, with_round4_text
-from specnorm.functions.text import remove_guard, strip, title_case
+from specnorm.functions.text import has_long_segment, remove_guard, strip, title_case
 from specnorm.operators.cleaners import clean_attributes, spread
 from tests.conftest import attribute_frame
 
@@ -100,8 +100,29 @@ def test_cleaning_casts_no_empty_text_to_a_number(spark, units):
     assert "try_cast(" in plan and not re.search(r"try_cast\(_q\d_", plan)
 
 
+def test_cleaning_leaves_generated_code_only_to_print(spark, units):
+    plan = clean_attributes(attribute_frame(spark, [(1, "Length", "5 mm")]), units)._jdf.queryExecution().executedPlan().toString()
+    assert sum("lambdafunction" in node for node in plan.split("+- ")) == 1
+
+
 def test_a_middling_input_is_dealt_out_evenly(spark):
     def plan(rows):
         return spread(spark.range(rows))._jdf.queryExecution().optimizedPlan().toString()
 
     assert "Repartition 95," in plan(100_000_000) and "Repartition" not in plan(1_000_000_000)
+
+
+def test_segments_with_many_words(spark):
+    texts = ["a b c d", "a b c,d", "a, b\u2003c\td e ,f", ",,", "", " a b  c ", "a,b c d e,f", "x" * 20_000 + " a b", "\na\nb\nc\nd"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", has_long_segment(F.col("t"), 4))
+    assert sorted(tuple(r) for r in frame.collect()) == [(i, any(len(s.split()) > 3 for s in t.split(","))) for i, t in enumerate(texts)]
+
+
+def test_title_case_keeps_what_follows_letters(spark):
+    texts = ["zinc-plated  o'ring", "a1b 2c_d", "x \u2177y", "x\u2177 y", "\u24d0b !\u24d0", "\u00e9t\u00e9 - \u00fcber", "a ", " a"]
+
+    def title(text):
+        return "".join(run[0].upper() + run[1:].lower() for run in re.findall(r"[^\W\d_\u2177]+|[\W\d_\u2177]+", text))
+
+    frame = spark.createDataFrame(list(enumerate(texts)), "i int, t string").select("i", title_case(F.col("t")))
+    assert sorted(tuple(r) for r in frame.collect()) == [(i, title(t)) for i, t in enumerate(texts)]
