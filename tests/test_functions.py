@@ -109,7 +109,7 @@ def test_a_middling_input_is_dealt_out_evenly(spark):
     def plan(rows):
         return spread(spark.range(rows))._jdf.queryExecution().optimizedPlan().toString()
 
-    assert "Repartition 95," in plan(100_000_000) and "Repartition" not in plan(1_000_000_000)
+    assert "Repartition 96," in plan(100_000_000) and "Repartition" not in plan(1_000_000_000)
 
 
 def test_segments_with_many_words(spark):
