@@ -10,7 +10,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import remove_guard
@@ -26,50 +26,58 @@ PART = ["row_id", "part_index"]
 
 
 class ResultStore:
-    """A table of cleaned results under ``root``, in buckets of whole input rows.
-
-    ``results/`` holds the rows by bucket, ``dictionary/`` the resolved unit dictionary they
-    were cleaned by, ``reports/`` what each update changed.  All rows of one ``row_id`` share a
-    bucket, and an update replaces buckets one by one, so that a job that is stopped halfway
-    leaves every row in its old or its new state; running it again completes it.
+    """A table of cleaned results under ``root``, kept as a first version and what updates replaced.
+
+    ``results/version=<n>/`` holds the rows that update ``n`` brought, ``versions/`` the numbers of
+    the finished ones, ``dictionary/`` the resolved unit dictionary that the rows were cleaned by,
+    and ``reports/`` what each update changed.  ``read`` gives each ``row_id`` as its last version
+    has it, so an update costs in proportion to the rows that it replaces.  A job that is stopped
+    halfway leaves all rows in their old state; running it again completes it.  After
+    ``fold_after`` updates the rows in force are written together, and older ones are no longer read.
     """
 
-    def __init__(self, spark: SparkSession, root: str, opts: CleanOptions | None = None):
-        self.spark, self.opts = spark, opts
-        self.results_path, self.dictionary_path, self.layout_path, self.staging_path, self.reports_path = (
-            posixpath.join(root, name) for name in ("results", "dictionary", "layout", "staging", "reports"))
+    def __init__(self, spark: SparkSession, root: str, opts: CleanOptions | None = None, fold_after: int = 24):
+        self.spark, self.opts, self.fold_after = spark, opts, fold_after
+        self.results_path, self.dictionary_path, self.versions_path, self.reports_path = (
+            posixpath.join(root, name) for name in ("results", "dictionary", "versions", "reports"))
 
     def create(self, results: DataFrame, units: DataFrame, buckets: int = 64) -> None:
-        """Store ``results``, which ``units`` gave; an existing store is an error."""
+        """Store ``results``, which ``units`` gave; an existing store is an error.
+
+        Each later update is dealt by ``row_id`` into at most ``buckets`` files.
+        """
         if path_exists(self.spark, self.results_path):
             raise FileExistsError(f"results already exist: {self.results_path}")
-        self.spark.createDataFrame([(buckets,)], "buckets int").write.parquet(self.layout_path)
-        self._write(results.select(*RESULT_TABLE_NAMES).withColumn("bucket", self._bucket()))
+        self._write(results, 0, 0, buckets)
         resolve_unit_dictionary(units).write.parquet(self.dictionary_path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.results_path).select(*RESULT_TABLE_NAMES)
+        last = self._last()
+        rows = self.spark.read.parquet(self.results_path).where(F.col("version").between(last["first"], last.version))
+        if last.version > last["first"]:
+            replaced = rows.where(F.col("version") > last["first"]).groupBy("row_id").agg(F.max("version").alias("in_force"))
+            rows = rows.join(replaced, "row_id", "left").where(F.col("version") == F.coalesce("in_force", F.lit(last["first"])))
+        return rows.select(*RESULT_TABLE_NAMES)
 
     def dictionary(self) -> DataFrame:
         return self.spark.read.parquet(self.dictionary_path)
 
-    def _bucket(self) -> Column:
-        buckets = self.spark.read.parquet(self.layout_path).first().buckets
-        return F.pmod(F.xxhash64("row_id"), F.lit(buckets)).cast("int")
+    def _last(self) -> Row:
+        """The last finished version, with the first one that is still read."""
+        return self.spark.read.parquet(self.versions_path).orderBy(F.desc("version")).first()
 
-    def _write(self, rows: DataFrame) -> None:
-        # Rebalancing gives each bucket few files, and a large bucket several tasks.
-        (rows.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.results_path))
+    def _write(self, rows: DataFrame, version: int, first: int, buckets: int) -> None:
+        rows.select(*RESULT_TABLE_NAMES).write.mode("overwrite").parquet(posixpath.join(self.results_path, f"version={version}"))
+        self.spark.createDataFrame([(version, first, buckets)], "version int, first int, buckets int").coalesce(1).write.mode("append").parquet(
+            self.versions_path)
 
     def replace(self, fresh: DataFrame) -> None:
         """Put ``fresh`` in the place of all rows with the same ``row_id``."""
-        fresh = fresh.select(*RESULT_TABLE_NAMES).withColumn("bucket", self._bucket())
-        touched = fresh.select("bucket").distinct()  # at most one row for each bucket
-        stored = self.spark.read.parquet(self.results_path).join(F.broadcast(touched), "bucket")
-        kept = stored.join(fresh.select("row_id").distinct(), "row_id", "left_anti")
-        kept.select(*fresh.columns).unionByName(fresh).write.mode("overwrite").parquet(self.staging_path)
-        self._write(self.spark.read.parquet(self.staging_path))
+        last = self._last()
+        version = last.version + 1
+        self._write(fresh.repartition(last.buckets, "row_id"), version, last["first"], last.buckets)
+        if version - last["first"] >= self.fold_after:
+            self._write(self.read(), version + 1, version + 1, last.buckets)
 
     def report(self, rows: DataFrame) -> DataFrame:
         """Store a report before the rows that it compares are replaced."""

@@ -157,6 +157,22 @@ def test_corrections_replace_whole_rows(spark, units, catalogue, tmp_path):
     assert apply_review_corrections(store, corrections, units).count() == 0
 
 
+def test_update_stores_replaced_rows_only(spark, units, catalogue, tmp_path):
+    store = ResultStore(spark, str(tmp_path / "store"), fold_after=3)
+    store.create(clean_attributes(catalogue, units), units)
+    files = {f.name for f in (tmp_path / "store" / "results").rglob("*.parquet")}
+    want = {r.row_id: r.attribute_value for r in catalogue.collect()}
+    for value in ("6 mm", "7 mm", "8 mm", "9 mm"):  # the third makes the store write all rows together
+        replaced = catalogue.where("row_id in (1, 2)").withColumn("attribute_value", F.lit(value))
+        store.replace(clean_attributes(replaced, units))
+        want |= {1: value, 2: value}
+        expected = catalogue.drop("attribute_value").join(spark.createDataFrame(list(want.items()), "row_id long, attribute_value string"), "row_id")
+        assert rows_of(store.read()) == rows_of(clean_attributes(expected, units))
+        assert files <= {f.name for f in (tmp_path / "store" / "results").rglob("*.parquet")}
+        if value == "6 mm":
+            assert spark.read.parquet(store.results_path).where("version = 1").count() == 2
+
+
 def test_data_types_of_held_out_rows(spark, data_dir):
     results = jobs.stored_results(spark, data_dir)
     held_out = F.pmod(F.col("row_id"), F.lit(5)) == 0
