@@ -324,15 +324,18 @@ def input_quality_report(attributes: DataFrame) -> DataFrame:
 
 
 def infer_missing_units(results: DataFrame) -> DataFrame:
-    """Suggest the most common unit of the same category and attribute for unitless values."""
-    q = results.where((F.col("status") == PASSED) & (F.col("step") == "quantity"))
+    """Suggest the most common unit of the same category and attribute for unitless values.
+
+    The quantities serve as evidence and as candidates, so they are stored and cleaned only once.
+    """
     keys = [label("l3_name").alias("l3"), label("attribute_name").alias("an")]
-    ev = (q.where(F.col("unit1").isNotNull()).groupBy(*keys, "unit1").agg(F.count(F.lit(1)).alias("c"))
-          .where(F.col("l3").isNotNull() & F.col("an").isNotNull()))
+    q = cut_lineage(results.where((F.col("status") == PASSED) & (F.col("step") == "quantity"))
+                    .select("row_id", "value1", "unit1", "data_type", *keys).where("l3 is not null and an is not null"))
+    ev = q.where(F.col("unit1").isNotNull()).groupBy("l3", "an", "unit1").agg(F.count(F.lit(1)).alias("c"))
     best = ev.groupBy("l3", "an").agg(
         F.min_by(F.struct(F.col("unit1"), F.col("c")), F.struct(-F.col("c"), F.col("unit1"))).alias("b"),
         F.sum("c").alias("total"))
-    cand = q.where(F.col("data_type") == "numerical_without_unit").select("row_id", "value1", *keys)
+    cand = q.where(F.col("data_type") == "numerical_without_unit").select("row_id", "value1", "l3", "an")
     j = cand.join(best, ["l3", "an"])
     return j.select("row_id", "value1", F.col("b.unit1").alias("suggested"),
                     F.col("b.c").alias("support"), (F.col("b.c") / F.col("total")).alias("share"))

@@ -142,6 +142,12 @@ def test_units_for_plain_numbers(results, rows):
     same(R.infer_missing_units(results), want)
 
 
+def test_unit_reports_clean_only_what_they_show(spark, data_dir):
+    for report in (jobs.infer_missing_units,):
+        plan = report(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert "display_value" not in plan and "magnitude1" not in plan
+
+
 def test_ranges_that_hold_a_value(spark, results, rows):
     probes = sorted({(r.unit1, value(r)) for r in passed(rows, "quantity") if r.unit1 is not None})
     frame = spark.createDataFrame([(i, v, u) for i, (u, v) in enumerate(probes)], "probe_id long, value double, unit string")
