@@ -143,7 +143,7 @@ def test_units_for_plain_numbers(results, rows):
 
 
 def test_unit_reports_clean_only_what_they_show(spark, data_dir):
-    for report in (jobs.infer_missing_units,):
+    for report in (jobs.infer_missing_units, jobs.unit_spelling_suggestions):
         plan = report(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString()
         assert "display_value" not in plan and "magnitude1" not in plan
 
