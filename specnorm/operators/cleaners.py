cleanup_job: count the steps while the results are written

Symptom: after writing the cleaned rows, the job read its whole output again only to count rows per step, before the caller read it.
Evidence: for 3.4 million attribute rows, 11,275,176 rows were read: the input, then the 3,937,468 written rows twice, 692 MB of CSV each time.
Fix: the counts are observed as the rows pass to the writer, and the step table is made from them.
Effect: at 1 GB of input CPU 1905 -> 1856 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 14.93 -> 7.72 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 285 -> 285 MB; at 6 GB of input CPU 8801 -> 8460 s, shuffle 0.00 -> 0.00 GB, spill 19.76 -> 18.88 GB, read 90.43 -> 46.75 GB, longest task 151 -> 154 s, peak JVM execution memory of a task 1208 -> 1409 MB; with hot keys, at 1 GB of input CPU 1856 -> 1750 s, shuffle 2.08 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 14.92 -> 7.72 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 285 -> 285 MB.

@@ -8,7 +8,7 @@ the engine's intermediate columns for one stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..functions import grammar as G
@@ -134,20 +134,28 @@ def review_queue(results: DataFrame) -> DataFrame:
     return results.where(F.col("status") == MOD)
 
 
-def step_counts(results: DataFrame, steps: list[str] | None = None,
-                by: list[str] | None = None) -> DataFrame:
-    """Per-step counts as columns: rows taken (part 0), passed and mod rows.
-
-    One aggregation with partial combine per task; also valid on a stream.
-    """
-    everything = list(steps or STEPS) + [NO_STEP]
+def step_count_columns(steps: list[str] | None = None) -> list[Column]:
+    """Aggregates that count, per step, the rows taken (part 0), passed and mod rows."""
     aggs = []
-    for i, name in enumerate(everything):
+    for name in list(steps or STEPS) + [NO_STEP]:
         here = F.col("step") == name
         aggs += [F.count_if(here & (F.col("part_index") == 0)).alias(f"taken_{name}"),
                  F.count_if(here & (F.col("status") == PASSED)).alias(f"passed_{name}"),
                  F.count_if(here & (F.col("status") == MOD)).alias(f"mod_{name}")]
-    return results.groupBy(*(by or [])).agg(*aggs)
+    return aggs
+
+
+def step_counts(results: DataFrame, steps: list[str] | None = None,
+                by: list[str] | None = None, seen: Observation | None = None) -> DataFrame:
+    """Per-step counts as columns: rows taken (part 0), passed and mod rows.
+
+    One aggregation with partial combine per task; also valid on a stream.
+    ``seen`` holds the counts of all rows if they were taken while the rows
+    were written; ``results`` are not read then.
+    """
+    if seen is not None:
+        return results.sparkSession.range(1).select(*[F.lit(n).cast("long").alias(c) for c, n in seen.get.items()])
+    return results.groupBy(*(by or [])).agg(*step_count_columns(steps))
 
 
 def step_metrics_from_counts(counts: DataFrame, steps: list[str] | None = None,
@@ -169,15 +177,15 @@ def step_metrics_from_counts(counts: DataFrame, steps: list[str] | None = None,
 
 
 def step_metrics(results: DataFrame, steps: list[str] | None = None,
-                 by: list[str] | None = None) -> DataFrame:
+                 by: list[str] | None = None, seen: Observation | None = None) -> DataFrame:
     """Rows reaching, passed, rejected and handed on by each step, in cascade order.
 
     ``rows_in`` and ``remaining`` count input rows (part 0); ``passed`` and
     ``mod`` count result rows, every part included.  One aggregation gives the
     per-step counts as columns, and the step rows are generated from it, so
-    every step is listed even when nothing reached it.
+    every step is listed even when nothing reached it.  For ``seen``, see ``step_counts``.
     """
-    return step_metrics_from_counts(step_counts(results, steps, by), steps, by)
+    return step_metrics_from_counts(step_counts(results, steps, by, seen), steps, by)
 
 
 def extract_quantities(attributes: DataFrame) -> DataFrame:

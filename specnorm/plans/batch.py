@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ..operators.cleaners import clean_attributes, step_metrics
 from ..operators.engine import CleanOptions
@@ -19,7 +19,7 @@ def cleanup_job(spark: SparkSession, attributes_path: str, units_path: str, outp
 
     Layout: ``output_path/rows/folder=<passed|mod|remain>/step=<step>/`` and the
     step counts under ``output_path/step_metrics/``.  The cleaning plan runs
-    once; the metrics are computed from the rows written.  Refuses an existing
+    once; the metrics count the rows as they are written.  Refuses an existing
     ``output_path`` unless ``overwrite`` is set.  Returns the rows read back.
     """
     if not overwrite and io.path_exists(spark, output_path):
@@ -28,9 +28,10 @@ def cleanup_job(spark: SparkSession, attributes_path: str, units_path: str, outp
     units = io.read_units(spark, units_path, units_format)
     results = clean_attributes(attributes, units, opts)
     rows_path = posixpath.join(output_path, "rows")
-    io.write_export(results, rows_path, overwrite=overwrite, fmt=output_format)
+    seen = Observation()
+    io.write_export(results, rows_path, overwrite=overwrite, fmt=output_format, seen=seen)
     written = io.read_export(spark, rows_path, output_format)
-    step_metrics(written).write.mode("overwrite" if overwrite else "errorifexists").parquet(
+    step_metrics(written, seen=seen).write.mode("overwrite" if overwrite else "errorifexists").parquet(
         posixpath.join(output_path, "step_metrics"))
     return written
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..functions.text import add_guard
+from ..operators.cleaners import step_count_columns
 from ..operators.prepare import VALUE_COLUMNS, check_columns, normalize_headers
 from ..schema import (ATTRIBUTE_FILE_SCHEMA, MOD, PASSED, REMAIN, REQUIRED_COLUMNS, RESULT_SCHEMA,
                       RESULT_TABLE_NAMES, UNIT_COLUMNS, UNIT_FILE_SCHEMA)
@@ -115,16 +116,19 @@ def export_rows(results: DataFrame) -> DataFrame:
 
 
 def write_export(results: DataFrame, path: str, overwrite: bool = False, fmt: str = "csv",
-                 statuses: tuple[str, ...] = (PASSED, MOD, REMAIN)) -> None:
+                 statuses: tuple[str, ...] = (PASSED, MOD, REMAIN), seen: Observation | None = None) -> None:
     """Write result rows under ``path/folder=<status>/step=<step>/`` in one pass.
 
     The cleaning plan runs once for all folders.  An existing ``path`` is an
-    error unless ``overwrite`` is set.
+    error unless ``overwrite`` is set.  ``seen`` gets the step counts of the
+    rows as they are written.
     """
     spark = results.sparkSession
     if not overwrite and path_exists(spark, path):
         raise FileExistsError(f"output already exists: {path}")
     rows = export_rows(results.where(F.col("status").isin(*statuses)))
+    if seen is not None:
+        rows = rows.observe(seen, *step_count_columns())
     writer = rows.write.mode("overwrite" if overwrite else "errorifexists").partitionBy(FOLDER_COLUMN, "step")
     if fmt == "csv":
         writer.options(**CSV_OPTIONS).option("emptyValue", '""').csv(path)

@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from specnorm.operators.cleaners import step_metrics
 from specnorm.operators.prepare import prepare_attributes
-from specnorm.plans import jobs, ranges
+from specnorm.plans import batch, jobs, ranges
 from specnorm.plans import reports as R
 from specnorm.plans.batch import cleanup_job
 from specnorm.schema import RESULT_TABLE_NAMES
@@ -186,3 +187,19 @@ def test_cleanup_job_writes_every_row_once(spark, data_dir, rows, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "step_metrics")).count() == 5
     with pytest.raises(FileExistsError):
         cleanup_job(spark, *paths, str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("rows", [
+    [(1, "P1", "Bolts", "Size", "10 x 20 x 30 cm"), (2, "P1", "Bolts", "Thread Size", "#10-32"), (3, "P2", None, None, "5 parsecs"),
+     (4, "P2", "Bolts", "Color", None), (4, "P2", "Bolts", "Color", "Red"), (5, "P3", "Bolts", "Size", "")],
+    [],
+])
+def test_cleanup_job_counts_its_rows_while_it_writes_them(spark, units, tmp_path, monkeypatch, rows):
+    made = []
+    monkeypatch.setattr(batch, "step_metrics", lambda *args, **named: made.append(step_metrics(*args, **named)) or made[-1])
+    spark.createDataFrame(rows, "row_id long, ext_pid string, l3_name string, attribute_name string, attribute_value string").write.parquet(str(tmp_path / "rows"))
+    units.write.parquet(str(tmp_path / "units"))
+    written = cleanup_job(spark, str(tmp_path / "rows"), str(tmp_path / "units"), str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out" / "step_metrics"))
+    assert sorted(stored.collect()) == sorted(step_metrics(written).collect()) and stored.count() == 5
+    assert "FileScan" not in made[0]._jdf.queryExecution().executedPlan().toString()
